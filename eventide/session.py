@@ -44,10 +44,13 @@ def shared_state_dir(spark: SparkSession) -> str:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "no shared state folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach")
+        if not path:
+            # Unset: use a folder beside the session's tables (the warehouse is
+            # shared storage on a cluster) and make it the checkpoint folder.
+            warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+            path = f"{warehouse}/_eventide_state"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
