@@ -168,3 +168,91 @@ def first_copies(events_df: DataFrame, id_col: str) -> DataFrame:
         F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"))
     kept = with_id.join(firsts, ["partition", "offset"], "left_semi")
     return kept.unionByName(events_df.filter(F.col(id_col).isNull()))
+
+
+# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+
+_REASON = ("CASE WHEN value IS NULL OR regexp_matches(coalesce(txt, ''), '^\\s*$') THEN 'no_payload' "
+           "WHEN NOT is_object THEN 'malformed' ELSE 'no_event_time' END")
+
+ORDER_DECODE_SQL = """SELECT "partition", "offset", order_id, user_id, product_id, category, amount,
+       payment_method, "timestamp" FROM order_feed_decoded"""
+
+ACTIVITY_DECODE_SQL = """SELECT "partition", "offset", event_id, user_id, session_id, event_type,
+       device, location, "timestamp" FROM activity_feed_decoded"""
+
+PRODUCT_VIEW_DECODE_SQL = """SELECT "partition", "offset", view_id, user_id, product_id, category,
+       device, referrer, "timestamp" FROM view_feed_decoded"""
+
+ORDER_BAD_MESSAGES_SQL = f"""SELECT "partition", "offset", record_time, {_REASON} AS reason,
+       txt AS payload FROM order_feed_decoded WHERE "timestamp" IS NULL"""
+
+ACTIVITY_BAD_MESSAGES_SQL = f"""SELECT "partition", "offset", record_time, {_REASON} AS reason,
+       txt AS payload FROM activity_feed_decoded WHERE "timestamp" IS NULL"""
+
+
+def _quality_sql(table: str, id_col: str, checks: dict[str, str], extra_cte: str = "") -> str:
+    cols = ",\n       ".join(f"count(*) FILTER (WHERE is_object AND ({cond})) AS {name}"
+                            for name, cond in checks.items())
+    return f"""{extra_cte}SELECT date_trunc('hour', record_time) AS hour_start, count(*) AS records,
+       count(*) FILTER (WHERE NOT is_object) AS bad_payload,
+       count(*) FILTER (WHERE is_object AND "timestamp" IS NULL) AS no_event_time,
+       {cols},
+       count(*) FILTER (WHERE {id_col} IS NOT NULL AND rn > 1) AS resent
+FROM (SELECT *, row_number() OVER (PARTITION BY {id_col}
+                                   ORDER BY record_time, "partition", "offset") AS rn
+      FROM {table}_decoded) GROUP BY 1"""
+
+
+ORDER_FEED_QUALITY_SQL = _quality_sql("order_feed", "order_id", {
+    "null_amount": "amount IS NULL", "non_positive_amount": "amount <= 0",
+    "unknown_category": "category IS NULL OR category NOT IN "
+                        "('Electronics', 'Clothing', 'Groceries', 'Books', 'Beauty')"})
+
+ACTIVITY_FEED_QUALITY_SQL = _quality_sql("activity_feed", "event_id", {
+    "null_user": "user_id IS NULL", "null_session": "session_id IS NULL",
+    "unknown_event_type": "event_type IS NULL OR event_type NOT IN "
+                          "('login', 'search', 'add_to_cart', 'checkout', 'logout')"})
+
+VIEW_FEED_QUALITY_SQL = _quality_sql("view_feed", "view_id", {
+    "unknown_product": "product_id IS NULL OR product_id NOT IN "
+                       "(SELECT CAST(product_id AS VARCHAR) FROM products)",
+    "null_referrer": "referrer IS NULL"})
+
+ARRIVAL_DELAY_PROFILE_SQL = """SELECT feed, CASE WHEN d < 0 THEN 'negative'
+         WHEN d < 10000000 THEN 'under_10s' WHEN d < 120000000 THEN '10s_to_2m'
+         WHEN d < 600000000 THEN '2m_to_10m' WHEN d < 3600000000 THEN '10m_to_1h'
+         WHEN d < 21600000000 THEN '1h_to_6h' ELSE '6h_or_more' END AS band,
+       count(*) AS records, CAST(trunc(max(d) / 1000000.0) AS BIGINT) AS max_delay_seconds
+FROM (SELECT 'orders' AS feed, epoch_us(record_time) - epoch_us("timestamp") AS d FROM orders_t
+      UNION ALL SELECT 'activity', epoch_us(record_time) - epoch_us("timestamp") FROM activity_t
+      UNION ALL SELECT 'views', epoch_us(record_time) - epoch_us("timestamp") FROM views_t)
+GROUP BY 1, 2"""
+
+WATERMARK_COVERAGE_SQL = """SELECT feed, CAST(delay_minutes AS INTEGER) AS delay_minutes,
+       count(*) AS events,
+       count(*) FILTER (WHERE record_time < we + to_minutes(delay_minutes)) AS on_time,
+       count(*) FILTER (WHERE record_time < we + to_minutes(delay_minutes)) / count(*) AS share
+FROM (SELECT 'orders' AS feed, record_time,
+             time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS we FROM orders_t
+      UNION ALL SELECT 'activity', record_time,
+             time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE FROM activity_t),
+     (VALUES (0), (2), (5), (10), (30), (60)) AS d(delay_minutes)
+GROUP BY 1, 2"""
+
+DUPLICATE_ORDERS_SQL = """SELECT order_id, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
+       min(record_time) AS first_record_time, max(record_time) AS last_record_time
+FROM order_feed_decoded WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) >= 2"""
+
+DUPLICATE_ACTIVITY_EVENTS_SQL = """SELECT event_id, count(*) AS copies,
+       count(DISTINCT value) AS distinct_payloads,
+       min(record_time) AS first_record_time, max(record_time) AS last_record_time
+FROM activity_feed_decoded WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2"""
+
+CATEGORY_MISMATCH_ORDERS_SQL = """SELECT * FROM (
+  SELECT o."partition", o."offset", o.order_id, o.product_id, o.category,
+         p.category AS catalog_category,
+         CASE WHEN p.product_id IS NULL THEN 'unknown_product'
+              WHEN o.category IS DISTINCT FROM p.category THEN 'category_differs' END AS issue
+  FROM order_feed_decoded o LEFT JOIN products p ON o.product_id = CAST(p.product_id AS VARCHAR)
+  WHERE o.order_id IS NOT NULL) WHERE issue IS NOT NULL"""

@@ -28,3 +28,50 @@ def top_viewed_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most viewed products each day with their catalog category."""
     return views.top_viewed_daily(common.views(spark, data_dir),
                                   common.products(spark, data_dir))
+
+
+# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+
+_W5 = "time_bucket(INTERVAL 5 MINUTE, \"timestamp\")"
+
+PRODUCT_VIEW_SUMMARY_SQL = f"""SELECT {_W5} AS window_start, {_W5} + INTERVAL 5 MINUTE AS window_end,
+       category, device, count(*) AS views, count(DISTINCT user_id) AS viewers
+FROM views_t GROUP BY 1, 2, 3, 4"""
+
+VIEW_TO_ORDER_CONVERSION_DAILY_SQL = """WITH v AS (SELECT CAST("timestamp" AS DATE) AS day, product_id, user_id
+            FROM views_t WHERE product_id IS NOT NULL),
+     o AS (SELECT CAST("timestamp" AS DATE) AS day, product_id, user_id
+           FROM orders_t WHERE product_id IS NOT NULL),
+     vc AS (SELECT day, product_id, count(*) AS views, count(DISTINCT user_id) AS viewers
+            FROM v GROUP BY 1, 2),
+     oc AS (SELECT day, product_id, count(*) AS orders FROM o GROUP BY 1, 2),
+     cv AS (SELECT day, product_id, count(*) AS converted FROM (
+              SELECT DISTINCT day, product_id, user_id FROM v WHERE user_id IS NOT NULL
+              INTERSECT SELECT DISTINCT day, product_id, user_id FROM o WHERE user_id IS NOT NULL)
+            GROUP BY 1, 2),
+     k AS (SELECT day, product_id FROM vc UNION SELECT day, product_id FROM oc)
+SELECT k.day, k.product_id, coalesce(vc.views, 0) AS views, coalesce(oc.orders, 0) AS orders,
+       coalesce(vc.viewers, 0) AS viewers, coalesce(cv.converted, 0) AS converted,
+       CASE WHEN coalesce(vc.viewers, 0) > 0 THEN coalesce(cv.converted, 0) / vc.viewers END
+         AS conversion
+FROM k LEFT JOIN vc USING (day, product_id) LEFT JOIN oc USING (day, product_id)
+LEFT JOIN cv USING (day, product_id)"""
+
+TOP_REFERRER_HOSTS_DAILY_SQL = """SELECT day, CAST(rank AS INTEGER) AS rank, source, views, viewers FROM (
+  SELECT *, rank() OVER (PARTITION BY day ORDER BY views DESC) AS rank FROM (
+    SELECT CAST("timestamp" AS DATE) AS day,
+           CASE WHEN referrer IS NULL THEN 'direct'
+                WHEN strpos(referrer, '://') > 0 THEN
+                  lower(regexp_extract(substr(referrer, strpos(referrer, '://') + 3), '^[^/?#]*', 0))
+                ELSE 'other' END AS source,
+           count(*) AS views, count(DISTINCT user_id) AS viewers
+    FROM views_t GROUP BY 1, 2))
+WHERE rank <= 5"""
+
+TOP_VIEWED_PRODUCTS_DAILY_SQL = """SELECT t.day, CAST(t.rank AS INTEGER) AS rank, t.product_id,
+       p.category AS catalog_category, t.views FROM (
+  SELECT *, rank() OVER (PARTITION BY day ORDER BY views DESC) AS rank FROM (
+    SELECT CAST("timestamp" AS DATE) AS day, product_id, count(*) AS views
+    FROM views_t WHERE product_id IS NOT NULL GROUP BY 1, 2)) t
+LEFT JOIN products p ON t.product_id = CAST(p.product_id AS VARCHAR)
+WHERE t.rank <= 10"""
