@@ -24,6 +24,7 @@ from eventide.operators.summaries import WINDOW, exact_sum, order_summary
 from eventide.plans import common
 from eventide.schemas import BROKER_RECORD
 from eventide.session import new_run_dir, shared_state_dir
+from eventide.sources.feeds import stream_table
 from eventide.sources.replay import STEP_COLUMN, FeedReplay, run_steps
 from eventide.streaming.jobs import ACTIVITY, ORDERS, JobSpec, start_job
 from eventide.streaming.sinks import SummaryAppender, preview
@@ -280,7 +281,7 @@ def _archive(spark: SparkSession, data_dir: str, table: str, schema) -> DataFram
     fields = [f.name for f in schema.fields]
     for _ in range(2):
         # A second start with the same checkpoint finds nothing new to land.
-        records = spark.readStream.schema(BROKER_RECORD).parquet(path)
+        records = stream_table(spark, path, BROKER_RECORD)
         for q in start_archive(records, schema, f"{root}/archive", f"{root}/quarantine",
                                f"{root}/checkpoint"):
             q.awaitTermination()
@@ -301,3 +302,102 @@ def activity_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-view stream landed as a table partitioned by event date."""
     return _archive(spark, data_dir, "view_feed", schemas.PRODUCT_VIEW)
+
+
+# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# Micro-batch n holds the records of the n-th non-empty UTC hour of record time;
+# its watermark is the latest event time of batches before n minus the delay.
+
+def _stepped_sql(feed: str, events: str, delay_minutes: int) -> str:
+    return f"""steps AS (SELECT h, row_number() OVER (ORDER BY h) - 1 AS step FROM (
+         SELECT DISTINCT date_trunc('hour', timezone('UTC', "timestamp")) AS h FROM {feed})),
+     ev AS (SELECT e.*, s.step, time_bucket(INTERVAL 5 MINUTE, e."timestamp") AS w
+            FROM {events} e JOIN steps s ON date_trunc('hour', e.record_time) = s.h),
+     marks AS (SELECT step, max(mx) OVER (ORDER BY step ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING) - INTERVAL {delay_minutes} MINUTE AS wm
+               FROM (SELECT s.step, max(ev."timestamp") AS mx FROM steps s
+                     LEFT JOIN ev USING (step) GROUP BY s.step)),
+     kept AS (SELECT ev.* FROM ev JOIN marks USING (step)
+              WHERE wm IS NULL OR w + INTERVAL 5 MINUTE > wm),
+     late AS (SELECT ev.*, marks.wm FROM ev JOIN marks USING (step)
+              WHERE w + INTERVAL 5 MINUTE <= wm)"""
+
+
+_ORDER_STEPS = _stepped_sql("order_feed", "orders_t", 10)
+_ACTIVITY_STEPS = _stepped_sql("activity_feed", "activity_t", 2)
+
+_ORDER_CHANGELOG = """per AS (SELECT step, w, category, payment_method,
+                   sum(CAST(amount AS DECIMAL(38, 6))) AS rev, count(*) AS n
+            FROM kept GROUP BY 1, 2, 3, 4),
+     changelog AS (SELECT step AS batch_id, w AS window_start,
+                   w + INTERVAL 5 MINUTE AS window_end, category, payment_method,
+                   CAST(sum(rev) OVER k AS DOUBLE) AS total_revenue,
+                   CAST(sum(n) OVER k AS BIGINT) AS order_count
+            FROM per WINDOW k AS (PARTITION BY w, category, payment_method ORDER BY step))"""
+
+_ACTIVITY_CHANGELOG = """per AS (SELECT step, w, user_id, device, location, count(*) AS n,
+                   min("timestamp") AS a, max("timestamp") AS b
+            FROM kept GROUP BY 1, 2, 3, 4, 5),
+     changelog AS (SELECT batch_id, window_start, window_end, user_id, device, location,
+                   event_count, session_start, session_end,
+                   CAST(floor(epoch_us(session_end) / 1000000.0)
+                        - floor(epoch_us(session_start) / 1000000.0) AS BIGINT)
+                     AS session_duration_seconds FROM (
+              SELECT step AS batch_id, w AS window_start, w + INTERVAL 5 MINUTE AS window_end,
+                     user_id, device, location, CAST(sum(n) OVER k AS BIGINT) AS event_count,
+                     min(a) OVER k AS session_start, max(b) OVER k AS session_end
+              FROM per WINDOW k AS (PARTITION BY w, user_id, device, location ORDER BY step)))"""
+
+ORDER_CHANGELOG_SQL = f"WITH {_ORDER_STEPS}, {_ORDER_CHANGELOG} SELECT * FROM changelog"
+ACTIVITY_CHANGELOG_SQL = f"WITH {_ACTIVITY_STEPS}, {_ACTIVITY_CHANGELOG} SELECT * FROM changelog"
+
+_ORDER_CURRENT = """SELECT window_start, window_end, category, payment_method, total_revenue,
+       order_count FROM changelog
+QUALIFY row_number() OVER (PARTITION BY window_start, category, payment_method
+                           ORDER BY order_count DESC) = 1"""
+_ACTIVITY_CURRENT = """SELECT window_start, window_end, user_id, device, location, event_count,
+       session_start, session_end, session_duration_seconds FROM changelog
+QUALIFY row_number() OVER (PARTITION BY window_start, user_id, device, location
+                           ORDER BY event_count DESC) = 1"""
+
+LIVE_ORDER_REVENUE_SQL = f"WITH {_ORDER_STEPS}, {_ORDER_CHANGELOG} {_ORDER_CURRENT}"
+LIVE_USER_ACTIVITY_SQL = f"WITH {_ACTIVITY_STEPS}, {_ACTIVITY_CHANGELOG} {_ACTIVITY_CURRENT}"
+ORDER_STREAM_RESUME_SQL = LIVE_ORDER_REVENUE_SQL
+ACTIVITY_STREAM_RESUME_SQL = LIVE_USER_ACTIVITY_SQL
+
+ORDER_LATE_ROWS_SQL = f"""WITH {_ORDER_STEPS}
+SELECT "partition", "offset", order_id, "timestamp", record_time, w AS window_start,
+       wm AS watermark FROM late"""
+
+ACTIVITY_LATE_ROWS_SQL = f"""WITH {_ACTIVITY_STEPS}
+SELECT "partition", "offset", event_id, user_id, "timestamp", record_time, w AS window_start,
+       wm AS watermark FROM late"""
+
+ORDER_LATE_CORRECTIONS_SQL = f"""WITH {_ORDER_STEPS}, {_ORDER_CHANGELOG},
+     live AS ({_ORDER_CURRENT}),
+     full_counts AS (SELECT w AS window_start, category, payment_method,
+                     CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS total_revenue,
+                     count(*) AS order_count FROM ev GROUP BY 1, 2, 3),
+     lost AS (SELECT w AS window_start, category, payment_method,
+                     CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE) AS missing_revenue
+              FROM late GROUP BY 1, 2, 3)
+SELECT f.window_start, f.category, f.payment_method,
+       CAST(f.order_count - coalesce(l.order_count, 0) AS BIGINT) AS missing_orders,
+       x.missing_revenue, f.total_revenue AS corrected_revenue, f.order_count AS corrected_orders
+FROM full_counts f
+LEFT JOIN live l ON l.window_start = f.window_start
+     AND l.category IS NOT DISTINCT FROM f.category
+     AND l.payment_method IS NOT DISTINCT FROM f.payment_method
+LEFT JOIN lost x ON x.window_start = f.window_start
+     AND x.category IS NOT DISTINCT FROM f.category
+     AND x.payment_method IS NOT DISTINCT FROM f.payment_method
+WHERE f.order_count > coalesce(l.order_count, 0)"""
+
+_ARCHIVE = """SELECT "partition", "offset", record_time, {fields}, "timestamp",
+       CAST("timestamp" AS DATE) AS event_date FROM {src}"""
+ORDER_ARCHIVE_SQL = _ARCHIVE.format(
+    fields="order_id, user_id, product_id, category, amount, payment_method", src="orders_t")
+ACTIVITY_ARCHIVE_SQL = _ARCHIVE.format(
+    fields="event_id, user_id, session_id, event_type, device, location", src="activity_t")
+VIEW_ARCHIVE_SQL = _ARCHIVE.format(
+    fields="view_id, user_id, product_id, category, device, referrer", src="views_t")

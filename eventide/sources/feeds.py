@@ -39,3 +39,18 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return reader.load()
+
+
+def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table read as a file stream.
+
+    A file stream watches a folder; a table stored as a single file is
+    streamed from its folder with a file-name filter.
+    """
+    path = path.rstrip("/")
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rsplit("/", 1)[-1]):
+        folder, name = path.rsplit("/", 1)
+        return (spark.readStream.schema(schema).option("pathGlobFilter", name)
+                .parquet(folder))
+    return spark.readStream.schema(schema).parquet(path)
