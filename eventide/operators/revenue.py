@@ -295,9 +295,10 @@ def trend_slope(orders: DataFrame) -> DataFrame:
     hours = hi - lo + 1
     sums = (orders.filter(F.col("category").isin(*CATEGORIES))
             .groupBy("category", (hr - F.lit(lo)).alias("h"))
-            .agg(F.sum(_dec()).cast("double").alias("y"))
-            .groupBy("category").agg(F.sum("y").alias("sy"),
-                                     F.sum(F.col("h") * F.col("y")).alias("shy")))
+            .agg(F.sum(_dec()).alias("y"))
+            .groupBy("category").agg(F.sum("y").cast("double").alias("sy"),
+                                     F.sum(F.col("h").cast("decimal(20,0)") * F.col("y"))
+                                     .cast("double").alias("shy")))
     cats = spark.createDataFrame([(c,) for c in CATEGORIES], "category string")
     n = float(hours)
     sh, shh = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
@@ -309,3 +310,4 @@ def trend_slope(orders: DataFrame) -> DataFrame:
         "category", F.lit(hours).cast("int").alias("hours"), slope.alias("slope"),
         (sy / n - F.coalesce(slope, F.lit(0.0)) * sh / n).alias("intercept"),
         (sy / n).alias("mean_revenue"))
+

@@ -10,6 +10,7 @@ folder is made per process and shared by the queries that read it.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -401,3 +402,24 @@ ACTIVITY_ARCHIVE_SQL = _ARCHIVE.format(
     fields="event_id, user_id, session_id, event_type, device, location", src="activity_t")
 VIEW_ARCHIVE_SQL = _ARCHIVE.format(
     fields="view_id, user_id, product_id, category, device, referrer", src="views_t")
+
+
+def _prefixed(sql: str, prefix: str) -> str:
+    for name in ("steps", "ev", "marks", "kept", "late", "per", "changelog"):
+        sql = re.sub(rf"\b{name}\b(?!\.)", prefix + name, sql)
+        sql = re.sub(rf"\b{name}\.", prefix + name + ".", sql)
+    return sql
+
+
+LIVE_JOBS_ENTRY_SQL = (
+    "WITH " + _prefixed(_ORDER_STEPS + ", " + _ORDER_CHANGELOG, "o_") + ", "
+    + _prefixed(_ACTIVITY_STEPS + ", " + _ACTIVITY_CHANGELOG, "a_") + """
+SELECT 'orders' AS job, (SELECT count(*) FROM o_changelog) AS changelog_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT window_start, category, payment_method
+                              FROM o_changelog)) AS current_keys,
+       (SELECT count(*) FROM o_late) AS late_rows
+UNION ALL
+SELECT 'activity', (SELECT count(*) FROM a_changelog),
+       (SELECT count(*) FROM (SELECT DISTINCT window_start, user_id, device, location
+                              FROM a_changelog)),
+       (SELECT count(*) FROM a_late)""")

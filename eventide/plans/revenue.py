@@ -260,3 +260,28 @@ REVENUE_SPIKE_WINDOWS_SQL = f"""WITH w AS (SELECT * FROM {_WINDOW_REVENUE} WHERE
 SELECT w.window_start, w.category, w.revenue, b.baseline, w.revenue / b.baseline AS ratio
 FROM w JOIN b ON w.category IS NOT DISTINCT FROM b.category
 WHERE b.baseline > 0 AND w.revenue > 3 * b.baseline"""
+
+
+REVENUE_TREND_SLOPE_SQL = """WITH span AS (
+       SELECT min(date_trunc('hour', "timestamp")) AS h0,
+              CAST(datediff('hour', min(date_trunc('hour', "timestamp")),
+                            max(date_trunc('hour', "timestamp"))) + 1 AS DOUBLE) AS n
+       FROM orders_t),
+     per AS (SELECT category, datediff('hour', span.h0, date_trunc('hour', "timestamp")) AS h,
+                    sum(CAST(amount AS DECIMAL(38, 6))) AS y
+             FROM orders_t, span
+             WHERE category IN ('Electronics', 'Clothing', 'Groceries', 'Books', 'Beauty')
+             GROUP BY 1, 2),
+     sums AS (SELECT category, CAST(sum(y) AS DOUBLE) AS sy,
+                     CAST(sum(CAST(h AS DECIMAL(20, 0)) * y) AS DOUBLE) AS shy
+              FROM per GROUP BY 1),
+     cats(category) AS (VALUES ('Electronics'), ('Clothing'), ('Groceries'), ('Books'), ('Beauty')),
+     k AS (SELECT c.category, span.n, span.n * (span.n - 1) / 2 AS sh,
+                  (span.n - 1) * span.n * (2 * span.n - 1) / 6 AS shh,
+                  coalesce(s.sy, 0.0) AS sy, coalesce(s.shy, 0.0) AS shy
+           FROM cats c LEFT JOIN sums s USING (category), span)
+SELECT category, CAST(n AS INTEGER) AS hours,
+       (n * shy - sh * sy) / (n * shh - sh * sh) AS slope,
+       sy / n - (n * shy - sh * sy) / (n * shh - sh * sh) * sh / n AS intercept,
+       sy / n AS mean_revenue
+FROM k"""
