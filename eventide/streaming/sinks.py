@@ -34,9 +34,13 @@ def read_summary(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def jdbc_column_types(schema: T.StructType) -> str:
-    """``createTableColumnTypes`` text derived from an output schema."""
-    names = {T.StringType: "VARCHAR(1024)", T.DoubleType: "DOUBLE PRECISION",
-             T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.TimestampType: "TIMESTAMP"}
+    """``createTableColumnTypes`` text derived from an output schema.
+
+    Strings are left to the database's own text type (unbounded, so long
+    values and nulls always fit); the other columns get the matching SQL type.
+    """
+    names = {T.DoubleType: "DOUBLE", T.LongType: "BIGINT", T.IntegerType: "INTEGER",
+             T.TimestampType: "TIMESTAMP"}
     return ", ".join(f"{f.name} {names[type(f.dataType)]}" for f in schema.fields
                      if type(f.dataType) in names)
 
