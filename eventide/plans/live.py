@@ -82,7 +82,7 @@ def replay_job(spark: SparkSession, run: LiveRun,
                state_partitions: int | None = None) -> LiveRun:
     """Feed steps ``start..stop-1`` of the run's replay through its live job."""
     writer = writer or SummaryAppender(run.spec.schema, target=run.sink, label_column=LABEL)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
+    parts = state_partitions or run.replay.state_partitions()
     run_steps([(run.replay, run.starter(writer, parts))], start=start, stop=stop,
               on_step=lambda i, qs: run.record(i, qs[0]))
     return run
@@ -247,9 +247,9 @@ def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
 
     If one job fails, all are stopped and the error is raised.
     """
-    parts = state_partitions or spark.sparkContext.defaultParallelism
     pairs = [(run.replay, run.starter(SummaryAppender(run.spec.schema, target=run.sink,
-                                                      label_column=LABEL), parts))
+                                                      label_column=LABEL),
+                                      state_partitions or run.replay.state_partitions()))
              for run in runs]
 
     def on_step(i: int, queries) -> None:

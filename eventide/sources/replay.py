@@ -39,9 +39,17 @@ class FeedReplay:
         staged = feed.select(*[f.name for f in BROKER_RECORD.fields]).withColumn(
             STEP_COLUMN, record_step("timestamp", step_us))
         staged.write.mode("overwrite").partitionBy(STEP_COLUMN).parquet(self.staged)
-        # One value per non-empty step: bounded by the time span, not the data volume.
-        self.steps: list[int] = sorted(
-            r[0] for r in spark.read.parquet(self.staged).select(STEP_COLUMN).distinct().collect())
+        # One row per non-empty step: bounded by the time span, not the data volume.
+        counts = dict(spark.read.parquet(self.staged).groupBy(STEP_COLUMN).count().collect())
+        self.steps: list[int] = sorted(counts)
+        self.step_rows: list[int] = [counts[s] for s in self.steps]
+
+    def state_partitions(self, rows_per_partition: int = 1_000_000,
+                         most: int | None = None) -> int:
+        """Parts for a stateful query over this replay, sized to its busiest step."""
+        most = most or 4 * self.spark.sparkContext.defaultParallelism
+        busiest = max(self.step_rows, default=0)
+        return max(1, min(most, -(-busiest // rows_per_partition)))
 
     def step_start(self, index: int):
         """Record-time start of step ``index`` as epoch microseconds."""
