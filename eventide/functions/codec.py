@@ -21,9 +21,6 @@ DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowNonNumericNumbe
 ENCODE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                   "ignoreNullFields": "false", "timeZone": "UTC"}
 
-_DECODED = "_decoded"
-
-
 def payload_text(value: Column | str = "value") -> Column:
     """The message payload as UTF-8 text."""
     col = F.col(value) if isinstance(value, str) else value
@@ -37,10 +34,11 @@ def decode_payload(df: DataFrame, schema: T.StructType, value: str = "value",
     ``keep`` names input columns carried in front of the decoded fields
     (for example the broker partition and offset).
     """
-    parsed = df.select(*keep, F.from_json(payload_text(value), schema,
-                                          DECODE_OPTIONS).alias(_DECODED))
-    return parsed.select(*keep, *[F.col(f"{_DECODED}.{f.name}").alias(f.name)
-                                  for f in schema.fields])
+    # The parsed struct is expanded by a one-element generator: filters on
+    # decoded fields cannot be pushed below it, so each payload is parsed once
+    # (a plain projection would be copied into every pushed-down filter).
+    parsed = F.from_json(payload_text(value), schema, DECODE_OPTIONS)
+    return df.select(*keep, F.inline_outer(F.array(parsed)))
 
 
 def payload_status(value: Column | str, event_time: Column | str) -> Column:

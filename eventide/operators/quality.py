@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.codec import payload_text
 from eventide.functions.timeline import hour_start
+from eventide.session import materialize
 
 BAD_PAYLOAD = ("no_payload", "malformed")
 
@@ -20,38 +21,36 @@ def quarantine(status_rows: DataFrame) -> DataFrame:
                     payload_text("value").alias("payload")))
 
 
-def first_occurrences(status_rows: DataFrame, id_col: str) -> DataFrame:
-    """Per non-null id, the earliest (record_time, partition, offset) carrying it.
-
-    A plain aggregate, so a heavily repeated id is combined map-side.
-    """
-    first = F.min(F.struct("record_time", "partition", "offset")).alias("first")
-    return (status_rows.filter(F.col(id_col).isNotNull()).groupBy(id_col).agg(first)
-            .select(hour_start("first.record_time").alias("hour_start"),
-                    F.lit(1).alias("firsts")))
-
-
 def hourly_quality(status_rows: DataFrame, id_col: str,
                    checks: dict[str, Column]) -> DataFrame:
     """Counts per UTC hour of record time.
 
     ``resent`` counts records whose id already occurred at an earlier
     (record_time, partition, offset): per hour, the records with an id minus
-    the ids first seen in that hour.
+    the ids first seen in that hour. Rows are first combined per (hour, id);
+    that aggregate is materialized once and both the hourly counts and the
+    first sightings read it, so the feed is scanned and decoded once.
     """
     is_object = F.col("status").isin("ok", "no_event_time")
-    counts = [F.count(F.lit(1)).alias("records"),
-              F.count(F.when(F.col("status").isin(*BAD_PAYLOAD), 1)).alias("bad_payload"),
-              F.count(F.when(F.col("status") == "no_event_time", 1)).alias("no_event_time")]
-    counts += [F.count(F.when(is_object & cond, 1)).alias(name) for name, cond in checks.items()]
-    counts.append(F.count(F.col(id_col)).alias("_with_id"))
-    per_hour = status_rows.groupBy(hour_start("record_time").alias("hour_start")).agg(*counts)
-    firsts = (first_occurrences(status_rows, id_col).groupBy("hour_start")
+    flags = {"records": F.lit(True),
+             "bad_payload": F.col("status").isin(*BAD_PAYLOAD),
+             "no_event_time": F.col("status") == "no_event_time"}
+    flags.update({name: is_object & cond for name, cond in checks.items()})
+    per_id = materialize(
+        status_rows.groupBy(hour_start("record_time").alias("hour_start"), id_col)
+        .agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()],
+             F.min(F.struct("record_time", "partition", "offset")).alias("first")))
+    per_hour = per_id.groupBy("hour_start").agg(
+        *[F.sum(name).alias(name) for name in flags],
+        F.sum(F.when(F.col(id_col).isNotNull(), F.col("records"))).alias("_with_id"))
+    firsts = (per_id.filter(F.col(id_col).isNotNull()).groupBy(id_col)
+              .agg(F.min("first").alias("first"))
+              .groupBy(hour_start("first.record_time").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("_firsts")))
     out = per_hour.join(firsts, "hour_start", "left")
-    resent = (F.col("_with_id") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("resent")
-    return out.select("hour_start", "records", "bad_payload", "no_event_time",
-                      *checks.keys(), resent)
+    resent = (F.coalesce(F.col("_with_id"), F.lit(0)) - F.coalesce(F.col("_firsts"), F.lit(0)))
+    return out.select("hour_start", *[F.col(n).cast("long").alias(n) for n in flags],
+                      resent.cast("long").alias("resent"))
 
 
 def copies(decoded: DataFrame, id_col: str) -> DataFrame:

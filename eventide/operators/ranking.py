@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import materialize
+
 # Largest lookup table broadcast to every task; anything bigger is joined by shuffle.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -31,6 +33,7 @@ def global_top_k(df: DataFrame, measure: str, k: int) -> DataFrame:
     or above it are kept, and ranks come from the (at most k) distinct values
     among them.
     """
+    df = materialize(df)
     top = df.filter(F.col(measure).isNotNull()).orderBy(F.col(measure).desc()).limit(k)
     threshold = top.agg(F.min(measure)).first()[0]
     if threshold is None:

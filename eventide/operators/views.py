@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.timeline import utc_day
 from eventide.operators.ranking import bounded_broadcast, rank_within
+from eventide.session import materialize
 
 
 def view_summary(views: DataFrame) -> DataFrame:
@@ -50,21 +51,26 @@ def top_viewed_daily(views: DataFrame, products: DataFrame, k: int = 10) -> Data
 
 
 def view_to_order_daily(views: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per day and product: views, orders, distinct viewers, viewers who also ordered."""
-    v = views.filter(F.col("product_id").isNotNull()).select(
-        utc_day("timestamp").alias("day"), "product_id", "user_id")
-    o = orders.filter(F.col("product_id").isNotNull()).select(
-        utc_day("timestamp").alias("day"), "product_id", "user_id")
-    vc = v.groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("views"),
-                                            F.count_distinct("user_id").alias("viewers"))
-    oc = o.groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("orders"))
+    """Per day and product: views, orders, distinct viewers, viewers who also ordered.
+
+    Each feed is combined once per (day, product, user) and materialized; the
+    counts and the viewer-buyer match both read that aggregate.
+    """
+    def per_user(events: DataFrame) -> DataFrame:
+        return (events.filter(F.col("product_id").isNotNull())
+                .groupBy(utc_day("timestamp").alias("day"), "product_id", "user_id")
+                .agg(F.count(F.lit(1)).alias("n")))
+    v, o = materialize(per_user(views)), materialize(per_user(orders))
+    vc = v.groupBy("day", "product_id").agg(F.sum("n").alias("views"),
+                                            F.count("user_id").alias("viewers"))
+    oc = o.groupBy("day", "product_id").agg(F.sum("n").alias("orders"))
     keys = ["day", "product_id", "user_id"]
-    viewers = v.filter(F.col("user_id").isNotNull()).select(*keys).distinct()
-    buyers = o.filter(F.col("user_id").isNotNull()).select(*keys).distinct()
-    conv = (viewers.join(buyers, keys, "left_semi").groupBy("day", "product_id")
-            .agg(F.count(F.lit(1)).alias("converted")))
+    conv = (v.filter(F.col("user_id").isNotNull())
+            .join(o.filter(F.col("user_id").isNotNull()).select(*keys), keys, "left_semi")
+            .groupBy("day", "product_id").agg(F.count(F.lit(1)).alias("converted")))
     j = vc.join(oc, ["day", "product_id"], "full").join(conv, ["day", "product_id"], "left")
     j = j.fillna(0, ["views", "orders", "viewers", "converted"])
-    return j.select("day", "product_id", "views", "orders", "viewers", "converted",
+    return j.select("day", "product_id", F.col("views").cast("long"),
+                    F.col("orders").cast("long"), "viewers", "converted",
                     F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers"))
                     .cast("double").alias("conversion"))

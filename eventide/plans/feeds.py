@@ -158,16 +158,19 @@ def category_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_copies(events_df: DataFrame, id_col: str) -> DataFrame:
     """Keep one record per non-null id: earliest record time, then partition, then offset.
 
-    The earliest record of each id is found with a plain aggregate (combined
-    map-side, so a heavily resent id does not end up in one task) and joined
-    back on the record identity; rows with a null id are all kept.
+    One aggregate does it: the minimum of (record_time, partition, offset,
+    rest of the row) per id carries the whole winning row, and it combines
+    map-side, so a heavily resent id never gathers in one task. Each record
+    with a null id is a group of its own, so all of them are kept.
     """
-    with_id = events_df.filter(F.col(id_col).isNotNull())
-    firsts = with_id.groupBy(id_col).agg(
-        F.min(F.struct("record_time", "partition", "offset")).alias("f")).select(
-        F.col("f.partition").alias("partition"), F.col("f.offset").alias("offset"))
-    kept = with_id.join(firsts, ["partition", "offset"], "left_semi")
-    return kept.unionByName(events_df.filter(F.col(id_col).isNull()))
+    order = ["record_time", "partition", "offset"]
+    cols = events_df.columns
+    row = F.struct(*order, *[c for c in cols if c not in order])
+    alone = F.col(id_col).isNull()
+    agg = events_df.groupBy(F.col(id_col).alias("_id"),
+                            F.when(alone, F.col("partition")).alias("_p"),
+                            F.when(alone, F.col("offset")).alias("_o")).agg(F.min(row).alias("_r"))
+    return agg.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 # Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------

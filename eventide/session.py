@@ -57,3 +57,15 @@ def shared_state_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder under the shared state folder."""
     return f"{shared_state_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where one intermediate result feeds several branches of a plan:
+    without it each branch would rescan and re-decode the feed, since column
+    pruning shapes the branches differently and Spark cannot share them. A
+    reliable checkpoint survives the loss of executors.
+    """
+    shared_state_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
