@@ -142,3 +142,17 @@ class KeyedMerger:
                 self.versions.append(batch_id)
         finally:
             changed.unpersist()
+
+
+def reset_table(spark: SparkSession, schema: T.StructType, target: str | None = None,
+                jdbc: dict[str, str] | None = None) -> None:
+    """Replace a summary table with an empty one of ``schema`` (Parquet folder or JDBC)."""
+    empty = spark.createDataFrame([], schema)
+    if jdbc is not None:
+        (empty.write.format("jdbc").options(**jdbc)
+         .option("createTableColumnTypes", jdbc_column_types(schema))
+         .mode("overwrite").save())
+    elif target is not None:
+        empty.write.mode("overwrite").parquet(target)
+    else:
+        raise ValueError("give target or jdbc")

@@ -128,3 +128,48 @@ def test_keyed_merge_replaces_and_survives_replays(spark, tmp_path):
     merger(_summary_rows(spark, [a2]), 2)
     got = sorted(tuple(r) for r in merger.current(spark).collect())
     assert got == sorted([a2, b1])
+
+
+def test_reset_replaces_table_with_empty_one(spark, tmp_path):
+    from eventide.streaming.sinks import reset_table
+    opts = {"url": "jdbc:derby:memory:eventide_reset;create=true", "dbtable": "user_activity_summary",
+            "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    row = (T("10:00:00"), T("10:05:00"), "7", "mobile", "X", 2, T("10:00:01"), T("10:00:09"), 8)
+    SummaryAppender(schemas.ACTIVITY_SUMMARY, jdbc=opts)(
+        spark.createDataFrame([row], schemas.ACTIVITY_SUMMARY), 0)
+    assert spark.read.format("jdbc").options(**opts).load().count() == 1
+    reset_table(spark, schemas.ACTIVITY_SUMMARY, jdbc=opts)
+    back = spark.read.format("jdbc").options(**opts).load()
+    assert back.count() == 0 and len(back.columns) == 9
+    folder = str(tmp_path / "t")
+    reset_table(spark, schemas.ORDER_SUMMARY, target=folder)
+    assert spark.read.parquet(folder).columns == [f.name for f in schemas.ORDER_SUMMARY.fields]
+
+
+def test_run_together_over_file_streams(spark, tmp_path):
+    from eventide.streaming.jobs import ACTIVITY, run_together, start_job
+    src = str(tmp_path / "feed")
+    stepped_feed(spark).write.parquet(src)
+    outs = {}
+
+    def starter(spec):
+        def start():
+            records = spark.readStream.schema(schemas.BROKER_RECORD).parquet(src)
+            w = SummaryAppender(spec.schema, target=str(tmp_path / spec.name))
+            outs[spec.name] = w
+            return start_job(spec, records, w, str(tmp_path / f"ck-{spec.name}"),
+                             available_now=True)
+        return start
+
+    queries = run_together(spark, [starter(ORDERS), starter(ACTIVITY)])
+    assert all(not q.isActive for q in queries)
+    assert spark.read.parquet(str(tmp_path / "orders")).count() == 3
+    # Order payloads decode under the activity schema to a time and null keys.
+    assert outs["activity"].written == [(0, 3)]
+
+
+def test_app_arguments():
+    from eventide.streaming.app import parse_args
+    a = parse_args(["--servers", "b:9092", "--checkpoint", "/shared/ck", "--sink-folder", "/out",
+                    "--bounded"])
+    assert a.bounded and a.orders_watermark == "10 minutes" and a.activity_watermark == "2 minutes"
