@@ -36,7 +36,7 @@ def views(spark: SparkSession, data_dir: str, with_record_time: bool = False) ->
     return events.views(view_feed(spark, data_dir), with_record_time)
 
 
-# Reference SQL (DuckDB) decoding the feeds by the same rules as the Spark
+# DuckDB SQL decoding the feeds by the same rules as the Spark
 # decoders, as common table expressions. Times come out as UTC wall time.
 def _decoded_sql(table: str, fields: list[str], numeric: tuple[str, ...] = ()) -> str:
     cols = []

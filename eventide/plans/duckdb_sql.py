@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: each query's statement with the shared decoding prelude.
+"""DuckDB SQL: each query's statement with the shared decoding prelude.
 
 The statements sit beside the Spark code of their queries as ``<NAME>_SQL``
 constants; tables are expected as views named after them (order_feed,
@@ -14,7 +14,7 @@ from eventide.plans import common, feeds, live, revenue, summaries, views, visit
 MODULES: tuple[ModuleType, ...] = (feeds, summaries, revenue, visits, views, live)
 
 
-def reference_queries() -> dict[str, str]:
+def duckdb_queries() -> dict[str, str]:
     out = {}
     for module in MODULES:
         for name, value in vars(module).items():

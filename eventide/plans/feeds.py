@@ -173,7 +173,7 @@ def first_copies(events_df: DataFrame, id_col: str) -> DataFrame:
     return agg.select(*[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 
 _REASON = ("CASE WHEN value IS NULL OR regexp_matches(coalesce(txt, ''), '^\\s*$') THEN 'no_payload' "
            "WHEN NOT is_object THEN 'malformed' ELSE 'no_event_time' END")

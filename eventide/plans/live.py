@@ -305,7 +305,7 @@ def view_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir, "view_feed", schemas.PRODUCT_VIEW)
 
 
-# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 # Micro-batch n holds the records of the n-th non-empty UTC hour of record time;
 # its watermark is the latest event time of batches before n minus the delay.
 

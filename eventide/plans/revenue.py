@@ -123,7 +123,7 @@ def revenue_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.trend_slope(common.orders(spark, data_dir))
 
 
-# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 
 _REV = "CAST(sum(CAST(amount AS DECIMAL(38, 6))) AS DOUBLE)"
 _W5 = "time_bucket(INTERVAL 5 MINUTE, \"timestamp\")"

@@ -45,7 +45,7 @@ def activity_dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_summary(rows)
 
 
-# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 
 _ORDER_SUMMARY = """SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
        time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS window_end,

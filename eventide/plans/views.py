@@ -30,7 +30,7 @@ def top_viewed_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                                   common.products(spark, data_dir))
 
 
-# Reference SQL (DuckDB), over DECODED_FEEDS_SQL from plans.common. ------------------------
+# The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 
 _W5 = "time_bucket(INTERVAL 5 MINUTE, \"timestamp\")"
 

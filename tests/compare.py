@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference result."""
+"""Order-insensitive comparison of a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 
@@ -52,7 +52,7 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], rel: float = 1e-9) ->
     b = sorted(duck_rows, key=_key)
     problems = []
     if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} reference {len(b)}")
+        problems.append(f"row counts differ: spark {len(a)} duckdb {len(b)}")
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             ku, vu = _norm(u)

@@ -1,14 +1,14 @@
-"""Each batch query equals its DuckDB reference SQL on the recorded feeds."""
+"""Each batch query equals its DuckDB statement on the recorded feeds."""
 
 import pytest
 from compare import diff, duck
 
 from eventide.plans import feeds, revenue, summaries, views, visits
-from eventide.plans.reference import reference_queries
+from eventide.plans.duckdb_sql import duckdb_queries
 
 MODULES = (feeds, summaries, revenue, visits, views)
 BATCH = {name: getattr(m, name) for m in MODULES for name in dir(m)
-         if name in reference_queries()}
+         if name in duckdb_queries()}
 
 
 @pytest.fixture(scope="module")
@@ -17,18 +17,18 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(BATCH))
-def test_query_matches_reference(spark, sf001, con, name):
+def test_query_matches_duckdb(spark, sf001, con, name):
     df = BATCH[name](spark, sf001)
-    res = con.execute(reference_queries()[name])
+    res = con.execute(duckdb_queries()[name])
     assert [d[0] for d in res.description] == df.columns
     problems = diff([tuple(r) for r in df.collect()], res.fetchall())
     assert not problems, problems
 
 
-def test_live_order_job_matches_reference(spark, sf0001):
+def test_live_order_job_matches_duckdb(spark, sf0001):
     from eventide.plans import live
     con = duck(sf0001)
-    sql = reference_queries()
+    sql = duckdb_queries()
     for name in ("order_changelog", "live_order_revenue", "order_late_rows",
                  "order_late_corrections"):
         df = getattr(live, name)(spark, sf0001)
