@@ -7,13 +7,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "eventide", master: str | None = None,
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with UTC time, AQE and no web UI.
 
     On a cluster leave ``master`` unset so that spark-submit decides; size
     ``shuffle_partitions`` to the data (AQE coalesces small partitions anyway).
+    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead of
+    executor memory, for jobs with many open keys (the activity summary keys
+    by user).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +34,8 @@ def build_session(app_name: str = "eventide", master: str | None = None,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

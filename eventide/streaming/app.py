@@ -44,6 +44,7 @@ def parse_args(argv=None):
     p.add_argument("--preview-rows", type=int, default=0)
     p.add_argument("--bounded", action="store_true", help="stop after the data present at start")
     p.add_argument("--state-partitions", type=int)
+    p.add_argument("--rocksdb-state", action="store_true", help="keep streaming state in RocksDB")
     return p.parse_args(argv)
 
 
@@ -64,7 +65,7 @@ def writer_for(args, job: str, schema) -> SummaryAppender:
 
 def main(argv=None) -> None:
     args = parse_args(argv)
-    spark = build_session("eventide-live")
+    spark = build_session("eventide-live", rocksdb_state=args.rocksdb_state)
     jobs = [(ORDERS, args.orders_topic, args.orders_watermark),
             (ACTIVITY, args.activity_topic, args.activity_watermark)]
 
