@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -162,7 +160,3 @@ def forecast_next_hour(orders: DataFrame, holdout_hours: int = 24) -> DataFrame:
                       F.col("prediction").alias("forecast_revenue"),
                       F.col("lag1").alias("last_hour_revenue"),
                       F.lit(mae).cast("double").alias("holdout_mae"))
-
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide import schemas
 from eventide.functions.timeline import whole_seconds
 
 WINDOW = "5 minutes"
@@ -71,7 +70,3 @@ def activity_summary(events: DataFrame, size: str = WINDOW,
 def conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-ORDER_SUMMARY_SCHEMA = schemas.ORDER_SUMMARY
-ACTIVITY_SUMMARY_SCHEMA = schemas.ACTIVITY_SUMMARY

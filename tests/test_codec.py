@@ -3,7 +3,6 @@
 import datetime as dt
 
 from conftest import feed
-from pyspark.sql import functions as F
 
 from eventide import schemas
 from eventide.functions.codec import decode_payload, encode_record
