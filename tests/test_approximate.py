@@ -52,8 +52,23 @@ def test_approx_buyers_error_bounds(spark, sf001):
 
 
 def test_duration_quantiles(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from eventide.plans import common
     summary = visits.session_summary(spark, sf001)
     rows = visits.session_duration_quantiles(spark, sf001).collect()
     assert sum(r.visits for r in rows) == summary.count()
+    # Exact durations per device of each visit's earliest event (non-null first on ties).
+    acts = common.activity(spark, sf001).filter(F.col("session_id").isNotNull())
+    first = F.min(F.struct("timestamp", F.col("device").isNull().alias("n"), "device"))
+    per = acts.groupBy("session_id", "user_id").agg(
+        first.alias("f"), (F.unix_seconds(F.max("timestamp")) - F.unix_seconds(F.min("timestamp")))
+        .alias("d")).select(F.col("f.device").alias("device"), "d").collect()
+    exact = {}
+    for r in per:
+        exact.setdefault(r.device, []).append(r.d)
     for r in rows:
-        assert r.p50 <= r.p90 <= r.p99
+        vals = sorted(exact[r.device])
+        assert r.visits == len(vals) and r.p50 <= r.p90 <= r.p99
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _within(vals, q, got), (r.device, q, got)
