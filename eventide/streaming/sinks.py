@@ -7,6 +7,8 @@ values. A keyed variant merges each batch instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,44 +106,73 @@ class KeyedMerger:
     """foreachBatch writer that keeps one current row per key in a Parquet table.
 
     Each batch's changed groups replace rows with the same key (a null key
-    part matches null) and new keys are inserted. The table is versioned:
-    batch ``b`` writes ``<target>/v=<b>`` from version ``b-1`` plus the batch,
-    and a replayed batch rewrites the same version, so replays change
-    nothing. Readers take the highest complete version.
+    part matches null) and new keys are inserted. The open part of the table
+    is versioned: batch ``b`` writes ``<target>/open/v=<b>`` from version
+    ``b-1`` plus the batch, and a replayed batch rewrites the same version,
+    so replays change nothing. Readers take the highest version.
+
+    With ``closed_after`` (at least the job's watermark delay plus its window
+    size), rows whose window ended that long before the latest window can no
+    longer change; each batch moves them to ``<target>/closed/batch=<b>``,
+    written once per batch (a replay rewrites the same folder). A batch then
+    rewrites only the open windows instead of the whole table.
     """
 
-    def __init__(self, schema: T.StructType, keys: tuple[str, ...], target: str):
-        self.schema, self.keys, self.target = schema, keys, target
+    def __init__(self, schema: T.StructType, keys: tuple[str, ...], target: str,
+                 closed_after: dt.timedelta | None = None, time_column: str = "window_end"):
+        self.schema, self.keys, self.target = schema, keys, target.rstrip("/")
+        self.closed_after, self.time_column = closed_after, time_column
         self.versions: list[int] = []
+        self.closed: list[int] = []
+
+    def _open(self, spark: SparkSession, version: int) -> DataFrame:
+        return conform(spark.read.parquet(f"{self.target}/open/v={version}"), self.schema)
 
     def current(self, spark: SparkSession) -> DataFrame:
-        if not self.versions:
+        parts = []
+        if self.versions:
+            parts.append(self._open(spark, max(self.versions)))
+        if self.closed:
+            parts.append(conform(spark.read.schema(self.schema).parquet(
+                *[f"{self.target}/closed/batch={b}" for b in sorted(set(self.closed))]),
+                self.schema))
+        if not parts:
             return spark.createDataFrame([], self.schema)
-        return conform(spark.read.parquet(f"{self.target}/v={max(self.versions)}"), self.schema)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = conform(batch, self.schema).persist()
+        merged = None
         try:
-            earlier = [v for v in self.versions if v < batch_id]
-            if changed.count() == 0 and not earlier:
+            if changed.count() == 0:
                 return
+            earlier = [v for v in self.versions if v < batch_id]
             if earlier:
-                prev = conform(spark.read.parquet(f"{self.target}/v={max(earlier)}"),
-                               self.schema)
-                cond = None
-                for k in self.keys:
-                    c = prev[k].eqNullSafe(changed[k])
-                    cond = c if cond is None else cond & c
-                kept = prev.join(changed.select(*self.keys), cond, "left_anti")
-                merged = kept.unionByName(changed)
+                prev = self._open(spark, max(earlier))
+                match = [prev[k].eqNullSafe(changed[k]) for k in self.keys]
+                merged = prev.join(changed.select(*self.keys), match, "left_anti").unionByName(changed)
             else:
                 merged = changed
-            merged.write.mode("overwrite").parquet(f"{self.target}/v={batch_id}")
+            merged = merged.persist()
+            still_open = merged
+            if self.closed_after is not None:
+                latest = merged.agg(F.max(self.time_column)).first()[0]
+                edge = F.lit(latest - self.closed_after)
+                done = merged.filter(F.col(self.time_column) <= edge)
+                done.write.mode("overwrite").parquet(f"{self.target}/closed/batch={batch_id}")
+                self.closed.append(batch_id)
+                still_open = merged.filter(F.col(self.time_column) > edge)
+            still_open.write.mode("overwrite").parquet(f"{self.target}/open/v={batch_id}")
             if batch_id not in self.versions:
                 self.versions.append(batch_id)
         finally:
             changed.unpersist()
+            if merged is not None:
+                merged.unpersist()
 
 
 def reset_table(spark: SparkSession, schema: T.StructType, target: str | None = None,

@@ -173,3 +173,23 @@ def test_app_arguments():
     a = parse_args(["--servers", "b:9092", "--checkpoint", "/shared/ck", "--sink-folder", "/out",
                     "--bounded"])
     assert a.bounded and a.orders_watermark == "10 minutes" and a.activity_watermark == "2 minutes"
+
+
+def test_keyed_merge_moves_closed_windows_out(spark, tmp_path):
+    merger = KeyedMerger(schemas.ORDER_SUMMARY, schemas.ORDER_SUMMARY_KEYS, str(tmp_path / "k"),
+                         closed_after=dt.timedelta(minutes=15))
+    def row(start, key, rev, n):
+        s = T(start)
+        return (s, s + dt.timedelta(minutes=5), key, "card", rev, n)
+    batches = [[row("10:00:00", "A", 1.0, 1)], [row("10:00:00", "A", 3.0, 2),
+                                                row("10:05:00", "B", 1.0, 1)],
+               [row("10:30:00", "A", 5.0, 1)], [row("10:35:00", "B", 2.0, 1)]]
+    for i, rows in enumerate(batches):
+        merger(_summary_rows(spark, rows), i)
+    merger(_summary_rows(spark, batches[2]), 2)
+    merger(_summary_rows(spark, batches[3]), 3)
+    got = sorted(tuple(r) for r in merger.current(spark).collect())
+    assert got == sorted([row("10:00:00", "A", 3.0, 2), row("10:05:00", "B", 1.0, 1),
+                          row("10:30:00", "A", 5.0, 1), row("10:35:00", "B", 2.0, 1)])
+    opened = spark.read.parquet(str(tmp_path / "k" / "open" / "v=3")).count()
+    assert opened == 2
