@@ -41,13 +41,24 @@ def parse_args(argv=None):
     p.add_argument("--sink-password-env", help="environment variable holding the password")
     p.add_argument("--sink-driver", default="org.postgresql.Driver")
     p.add_argument("--sink-partitions", type=int, default=1)
-    p.add_argument("--preview-rows", type=int, default=0)
+    p.add_argument("--preview", action="store_true",
+                   help="print each batch: 5 rows for orders, 20 for activity")
+    p.add_argument("--preview-rows", type=int, help="rows to print per batch for both jobs")
     p.add_argument("--bounded", action="store_true", help="stop after the data present at start")
     p.add_argument("--state-partitions", type=int)
     p.add_argument("--rocksdb-state", action="store_true", help="keep streaming state in RocksDB")
     return p.parse_args(argv)
 
 
+PREVIEW_ROWS = {"orders": 5, "activity": 20}
+
+
+def preview_rows(args, job: str) -> int:
+    if args.preview_rows is not None:
+        return args.preview_rows
+    return PREVIEW_ROWS[job] if args.preview else 0
+
+
 def writer_for(args, job: str, schema) -> SummaryAppender:
     if args.sink_jdbc_url:
         jdbc = {"url": args.sink_jdbc_url, "dbtable": TABLES[job], "driver": args.sink_driver}
@@ -55,12 +66,12 @@ def writer_for(args, job: str, schema) -> SummaryAppender:
             jdbc["user"] = args.sink_user
         if args.sink_password_env:
             jdbc["password"] = os.environ[args.sink_password_env]
-        return SummaryAppender(schema, jdbc=jdbc, preview_rows=args.preview_rows,
+        return SummaryAppender(schema, jdbc=jdbc, preview_rows=preview_rows(args, job),
                                jdbc_partitions=args.sink_partitions)
     if not args.sink_folder:
         raise SystemExit("give --sink-jdbc-url or --sink-folder")
     return SummaryAppender(schema, target=f"{args.sink_folder.rstrip('/')}/{TABLES[job]}",
-                           preview_rows=args.preview_rows)
+                           preview_rows=preview_rows(args, job))
 
 
 def main(argv=None) -> None:

@@ -173,6 +173,9 @@ def test_app_arguments():
     a = parse_args(["--servers", "b:9092", "--checkpoint", "/shared/ck", "--sink-folder", "/out",
                     "--bounded"])
     assert a.bounded and a.orders_watermark == "10 minutes" and a.activity_watermark == "2 minutes"
+    from eventide.streaming.app import preview_rows
+    shown = parse_args(["--servers", "b", "--checkpoint", "/c", "--sink-folder", "/o", "--preview"])
+    assert (preview_rows(shown, "orders"), preview_rows(shown, "activity")) == (5, 20)
 
 
 def test_keyed_merge_moves_closed_windows_out(spark, tmp_path):
