@@ -5,7 +5,7 @@ of record time (see ``sources.replay``): the job's own streaming aggregate,
 watermark, state and checkpoint do the work, and its batch writer appends the
 changelog. The changelog, its current values, the late rows and the job
 reports are then read from what the run wrote. One run per job and feed
-folder is made per process and shared by the queries that read it.
+folder is made per process (both jobs together) and shared by the queries that read it.
 """
 
 from __future__ import annotations
@@ -92,11 +92,18 @@ _RUNS: dict[tuple, LiveRun] = {}
 
 
 def live_run(spark: SparkSession, data_dir: str, job: str) -> LiveRun:
-    """The full replay of ``job`` over ``data_dir``, made once per process."""
-    key = (shared_state_dir(spark), data_dir.rstrip("/"), job)
-    if key not in _RUNS:
-        _RUNS[key] = replay_job(spark, prepare(spark, data_dir, job))
-    return _RUNS[key]
+    """The full replay of ``job`` over ``data_dir``, made once per process.
+
+    Both live jobs are replayed together the first time either is needed,
+    as they run in production; the other job's run is kept for later reads.
+    """
+    def key(name):
+        return (shared_state_dir(spark), data_dir.rstrip("/"), name)
+    if key(job) not in _RUNS:
+        missing = [name for name in FEEDS if key(name) not in _RUNS]
+        for run in run_live_jobs(spark, [prepare(spark, data_dir, name) for name in missing]):
+            _RUNS[key(run.spec.name)] = run
+    return _RUNS[key(job)]
 
 
 def changelog_of(spark: SparkSession, run: LiveRun) -> DataFrame:
