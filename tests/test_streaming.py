@@ -196,3 +196,20 @@ def test_keyed_merge_moves_closed_windows_out(spark, tmp_path):
                           row("10:30:00", "A", 5.0, 1), row("10:35:00", "B", 2.0, 1)])
     opened = spark.read.parquet(str(tmp_path / "k" / "open" / "v=3")).count()
     assert opened == 2
+
+
+def test_archive_streams_a_folder_table_once(spark, tmp_path):
+    from eventide.sources.feeds import stream_table
+    from eventide.streaming.archive import start_archive
+    src = str(tmp_path / "order_feed.parquet")
+    stepped_feed(spark).repartition(3).write.parquet(src)
+    for _ in range(2):
+        records = stream_table(spark, src, schemas.BROKER_RECORD)
+        for q in start_archive(records, schemas.ORDER, str(tmp_path / "a"), str(tmp_path / "q"),
+                               str(tmp_path / "ck")):
+            q.awaitTermination()
+    archive = spark.read.parquet(str(tmp_path / "a"))
+    assert archive.count() == len(STEPPED)
+    assert archive.select("partition", "offset").distinct().count() == len(STEPPED)
+    assert set(r.event_date.isoformat() for r in archive.select("event_date").collect()) == {
+        "2024-01-01"}
