@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from eventide.llm.storage import stored
+from eventide.llm.vocabulary import PreTokenizer, byte_characters, word_table
 from eventide.llm.words import WordTable, mix, slices, text_buffers
 
 AXES, BITS = 3, 10
@@ -59,13 +60,21 @@ def curve_positions(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 @cache
 def _token_table(vocabulary_file: str) -> WordTable:
-    tokenizer = Tokenizer.from_file(vocabulary_file)
-    kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    """Ids of words from the library's model, one pre-token at a time."""
+    model = Tokenizer.from_file(vocabulary_file).model
+    pre_tokenizer, shown = PreTokenizer(vocabulary_file), byte_characters()
 
-    def ids_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        return (np.array([i for ids in found for i in ids], kind), np.array([len(ids) for ids in found], np.int64))
-    return WordTable(ids_of)
+    def ids_of(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        special = pre_tokenizer.special
+        found = [[special[t]] if t in special else
+                 [piece.id for piece in model.tokenize(t.encode().decode("latin-1").translate(shown))] for t in tokens]
+        return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
+    return word_table(pre_tokenizer, ids_of)
+
+
+def compact(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each where they all fit, else in four."""
+    return ids.astype("<u2" if ids.max() < 1 << 16 else "<u4").tobytes()
 
 
 def _tokenize(vocabulary_file: str, end_id: int):
@@ -76,11 +85,11 @@ def _tokenize(vocabulary_file: str, end_id: int):
             words = [data[a:b].tobytes().split() for a, b in zip(at[:-1], at[1:], strict=True)]
             flat, word_at = table.rows(table.numbers_of([w for text in words for w in text]))
             ends = word_at[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
-            ids = np.insert(flat, ends[1:], end_id) if len(flat) else np.full(part.num_rows, end_id, np.uint16)
+            ids = np.insert(flat.astype(np.uint32), ends[1:], end_id)
             ends = ends + np.arange(len(ends))
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(curve_positions(ids, ends)), pa.array(np.diff(ends)),
-                 pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
+                 pa.array([compact(ids[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())],
                 ["doc_id", "curve", "doc_tokens", "ids"])
     return run
 

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
+from eventide.llm.vocabulary import PreTokenizer, byte_characters, word_table
 from eventide.llm.words import WordTable, slices, text_buffers
 
 
@@ -22,10 +20,7 @@ class PairMerger:
     occurrences of its lowest-ranked pair at once, and finished ones leave the array.
     """
 
-    def __init__(self, vocabulary_file: str):
-        with open(vocabulary_file, encoding="utf-8") as f:
-            spec = json.load(f)
-        model = spec["model"]
+    def __init__(self, model: dict):
         ids, suffix = model["vocab"], model["end_of_word_suffix"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.size = len(ids)
@@ -36,10 +31,6 @@ class PairMerger:
         shown = byte_characters()
         self.inner = np.array([ids[c] for c in shown], np.int64)
         self.last = np.array([ids[c + suffix] for c in shown], np.int64)
-        self.special = [t["content"] for t in spec["added_tokens"]]
-        split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pattern = regex.compile(split["pattern"]["Regex"])
-        self.cut = regex.compile("|".join(map(regex.escape, self.special)) or "(?!)")
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, or the number of merges for pairs that never merge."""
@@ -77,35 +68,16 @@ class PairMerger:
             symbols, owner = symbols[stay], owner[stay]
         return counts
 
-    def pre_tokens(self, text: str) -> list[bytes]:
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return [t.encode() for t in self.pattern.findall(text)]
-
-    def word_counts(self, words: list[bytes]) -> np.ndarray:
-        """Tokens of each word; a special string inside a word is one token."""
-        tokens, owner, extra = [], [], np.zeros(len(words), np.int64)
-        for i, word in enumerate(words):
-            text = word.decode("utf-8", "replace")
-            parts = self.cut.split(text) if "<|" in text else [text]
-            extra[i] = len(parts) - 1
-            for part in parts:
-                found = self.pre_tokens(part)
-                tokens += found
-                owner += [i] * len(found)
-        return extra + np.bincount(np.array(owner, np.int64), self.symbol_counts(tokens), len(words)).astype(np.int64)
-
-
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: itself if printable, else one after U+00FF in turn."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    other = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(other)) for b in range(256)]
-
 
 @cache
 def _counter(vocabulary_file: str) -> WordTable:
-    merger = PairMerger(vocabulary_file)
-    return WordTable(lambda words: (merger.word_counts(words), np.ones(len(words), np.int64)))
+    pre_tokenizer = PreTokenizer(vocabulary_file)
+    merger = PairMerger(pre_tokenizer.spec["model"])
+
+    def counts(tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        whole = np.array([t in pre_tokenizer.special for t in tokens], bool)
+        return np.where(whole, 1, merger.symbol_counts([t.encode() for t in tokens])), np.ones(len(tokens), np.int64)
+    return word_table(pre_tokenizer, counts)
 
 
 def _count(vocabulary_file: str, limit: int):
@@ -114,9 +86,9 @@ def _count(vocabulary_file: str, limit: int):
         for part in slices(batches):
             data, at = text_buffers(part["text"])
             words = [data[a:b].tobytes().split() for a, b in zip(at[:-1], at[1:], strict=True)]
-            numbers = table.numbers_of([w for text in words for w in text])
-            sums = np.concatenate([[0], np.cumsum(table.rows(numbers)[0])])
-            tokens = np.diff(sums[np.concatenate([[0], np.cumsum([len(w) for w in words])])])
+            counts, word_at = table.rows(table.numbers_of([w for text in words for w in text]))
+            ends = word_at[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
+            tokens = np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(np.diff(at)), pa.array(tokens.astype(np.int64)), pa.array(tokens > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -140,6 +141,14 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return out[fresh], np.concatenate([[0], np.cumsum(np.bincount(owner[fresh], minlength=len(count)))]).astype(np.int64)
 
 
+class _Numbers(dict):
+    """Gives every new key the next number."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class WordTable:
     """Number words as they come and compute a value once for each distinct one.
 
@@ -148,28 +157,25 @@ class WordTable:
     many distinct words a corpus has.
     """
 
-    def __init__(self, values: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]],
-                 limit: int = 300_000):
+    def __init__(self, values: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.values, self.limit = values, limit
         self.clear()
 
     def clear(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.flat, self.at = None, np.zeros(1, np.int64)
+        self.numbers = _Numbers()
+        self.flat, self.at = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def numbers_of(self, words: list[bytes]) -> np.ndarray:
+    def numbers_of(self, words: list) -> np.ndarray:
         """The row of each word; rows hold until the next call."""
         if len(self.numbers) > self.limit:
             self.clear()
-        found = list(map(self.numbers.get, words))
-        if None in found:
-            new = list({w for w, n in zip(words, found, strict=True) if n is None})
-            flat, lengths = self.values(new)
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.flat = flat if self.flat is None else np.concatenate([self.flat, flat])
+        known = len(self.numbers)
+        found = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        if len(self.numbers) > known:
+            flat, lengths = self.values(list(islice(self.numbers, known, None)))
+            self.flat = np.concatenate([self.flat, flat]) if known else flat
             self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(lengths)])
-            found = list(map(self.numbers.get, words))
-        return np.array(found, np.int64)
+        return found
 
     def rows(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of these rows one after another, and the offset of each."""
