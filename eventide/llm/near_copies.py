@@ -137,44 +137,56 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(
         _sketches(shingle), "doc_id long, n_shingles long, set_hash long, signature binary"))
-    classes = (sketches.where("signature is not null").groupBy("set_hash", "n_shingles")
-               .agg(F.min("doc_id").alias("class_id")))
-    members = (sketches.where("signature is not null")
-               .select("doc_id", "set_hash", "n_shingles").join(classes, ["set_hash", "n_shingles"])
-               .select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")).where("a <> b"))
-    heads = (sketches.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-             .where("signature is not null").dropDuplicates(["doc_id"])
-             .select("doc_id", "n_shingles", "signature"))
-    heads = stored(heads)
+    # Equal sets have equal signatures: one head stands for them all.
+    heads = stored(sketches.where("signature is not null").groupBy("set_hash", "n_shingles")
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+    members = (sketches.where("signature is not null").select("doc_id", "set_hash", "n_shingles")
+               .join(heads.select("set_hash", "n_shingles", F.col("doc_id").alias("b")), ["set_hash", "n_shingles"])
+               .select(F.col("doc_id").alias("a"), "b").where("a <> b"))
     keys = heads.select("doc_id", "signature").mapInArrow(_band_keys, "doc_id long, key long")
     buckets = stored(keys.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1"))
     shared = stored(keys.join(buckets, "key"))
+    # Texts travel once, and only those of documents with company. Both sides grow with the corpus.
+    company = heads.join(shared.select("doc_id").distinct(), "doc_id").select("doc_id", "n_shingles", "signature")
+    company = stored(docs.join(company.hint("merge"), "doc_id"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The candidate pairs ``a, b`` that hold on the full sets."""
-        side = {s: heads.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"size_{s}"),
-                                F.col("signature").alias(f"sig_{s}")) for s in "ab"}
+        side = {s: company.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"size_{s}"),
+                                  F.col("signature").alias(f"sig_{s}")) for s in "ab"}
         # Sizes alone bound the Jaccard index from above.
-        likely = (pairs.distinct().join(side["a"], "a").join(side["b"], "b")
-                  .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                  .where(_near_enough(percent / 100)("sig_a", "sig_b", "size_a", "size_b")).select("a", "b"))
-        likely = stored(likely)
-        needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        texts = docs.join(needed, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-        texts = stored(texts)
-        return stored(likely.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                           .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-                           .mapInArrow(_confirm(shingle, percent), "a long, b long"))
-
-    links = confirmed(shared.where("doc_id <> head").select(F.col("head").alias("a"), F.col("doc_id").alias("b")))
+        likely = stored(pairs.join(side["a"], "a").join(side["b"], "b")
+                        .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+                        .where(_near_enough(percent / 100)("sig_a", "sig_b", "size_a", "size_b"))
+                        .select("a", "b").distinct())
+        texts = {s: company.select(F.col("doc_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"}
+        return stored(likely.join(texts["a"], "a").join(texts["b"], "b")
+                      .mapInArrow(_confirm(shingle, percent), "a long, b long"))
+
+    # Each document first meets the head it shares most buckets with. Copies mostly join their
+    # group there, so few of the other pairs still lie between groups and need their texts read.
+    heads_met = stored(shared.where("doc_id <> head").groupBy(F.col("head").alias("a"), F.col("doc_id").alias("b"))
+                       .agg(F.count("*").alias("met")))
+    closest = stored(heads_met.groupBy("b").agg(F.max(F.struct("met", (-F.col("a")).alias("low"))).alias("top"))
+                     .select((-F.col("top.low")).alias("a"), "b"))
+    links = confirmed(closest)
+    others = heads_met.select("a", "b").join(closest, ["a", "b"], "left_anti")
+    links = links.union(confirmed(_between_groups(others, connected_components(links))))
     groups = connected_components(links)
-    links = links.union(confirmed(_neighbours(shared, groups)))
+    links = links.union(confirmed(_neighbours(shared, groups).distinct()))
     groups = connected_components(links.union(members))
     return (sketches.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose documents are in different groups so far."""
+    group = {s: groups.select(F.col("id").alias(s), F.col("component_id").alias(f"group_{s}")) for s in "ab"}
+    return (pairs.join(group["a"], "a", "left").join(group["b"], "b", "left")
+            .where("coalesce(group_a, a) <> coalesce(group_b, b)").select("a", "b"))
+
+
 def _neighbours(shared: DataFrame, groups: DataFrame, reach: int = 8, part: int = 1000) -> DataFrame:
     """Pairs of bucket members that are not in the group of the bucket's head.
 
