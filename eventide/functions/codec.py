@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Parser options: UTC for offset-less times, and quoted "NaN"/"Infinity" are
-# strings (so null for a numeric field), not numbers.
-DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowNonNumericNumbers": "false"}
+# Parser options: UTC for offset-less times, only full date-times count as such, and quoted
+# "NaN"/"Infinity" are strings (so null for a numeric field), not numbers.
+DECODE_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowNonNumericNumbers": "false",
+                  "allowSingleQuotes": "false",
+                  "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
 
 # Canonical encoding: every field written (nulls as JSON null), instants in
 # UTC with all six fraction digits so that no precision is lost.
@@ -27,6 +29,17 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
+def only_object(text: Column, schema: T.DataType) -> Column:
+    """An array with the object that ``text`` is, or null when it isn't exactly one object.
+
+    The parser stops after the first value of a text. Read as the inside of an array, text behind
+    the object is an error, and a second object shows as a second element.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), DECODE_OPTIONS)
+    # The parsed array is bound to a variable so that it is computed once.
+    return F.element_at(F.transform(F.array(parsed), lambda a: F.when(F.size(a) == 1, a)), 1)
+
+
 def decode_payload(df: DataFrame, schema: T.StructType, value: str = "value",
                    keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse ``value`` against ``schema``: one typed column per field.
@@ -37,8 +50,7 @@ def decode_payload(df: DataFrame, schema: T.StructType, value: str = "value",
     # The parsed struct is expanded by a one-element generator: filters on
     # decoded fields cannot be pushed below it, so each payload is parsed once
     # (a plain projection would be copied into every pushed-down filter).
-    parsed = F.from_json(payload_text(value), schema, DECODE_OPTIONS)
-    return df.select(*keep, F.inline_outer(F.array(parsed)))
+    return df.select(*keep, F.inline_outer(only_object(payload_text(value), schema)))
 
 
 def payload_status(value: Column | str, event_time: Column | str) -> Column:
@@ -53,7 +65,8 @@ def payload_status(value: Column | str, event_time: Column | str) -> Column:
     ts = F.col(event_time) if isinstance(event_time, str) else event_time
     return (F.when(ts.isNotNull(), F.lit("ok"))
             .when(text.isNull() | text.rlike(r"^\s*$"), F.lit("no_payload"))
-            .when(F.json_object_keys(text).isNull(), F.lit("malformed"))
+            .when(F.get(only_object(text, T.MapType(T.StringType(), T.StringType())), F.lit(0)).isNull(),
+                  F.lit("malformed"))
             .otherwise(F.lit("no_event_time")))
 
 

@@ -73,7 +73,7 @@ def visit_prefix_features(activity: DataFrame, prefix_seconds: int = 60) -> Data
         *[F.max(F.when(in_prefix & (dev == d), 1).otherwise(0)).alias(f"d_{d}") for d in DEVICES],
         count(et == "checkout").alias("prefix_checkouts"))
     return (agg.filter(F.col("prefix_checkouts") == 0)
-            .withColumn("hour_of_day", F.hour(F.col("t0")).cast("double"))
+            .withColumn("hour_of_day", F.expr("unix_seconds(t0) div 3600 % 24").cast("double"))
             .withColumn("label", F.col("label_b").cast("double")))
 
 

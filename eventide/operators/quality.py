@@ -57,7 +57,7 @@ def copies(decoded: DataFrame, id_col: str) -> DataFrame:
     """Ids carried by two or more records: copies, distinct payloads, first/last record time."""
     return (decoded.filter(F.col(id_col).isNotNull()).groupBy(id_col)
             .agg(F.count(F.lit(1)).alias("copies"),
-                 F.count_distinct("value").alias("distinct_payloads"),
+                 F.count_distinct(F.sha2("value", 256)).alias("distinct_payloads"),
                  F.min("record_time").alias("first_record_time"),
                  F.max("record_time").alias("last_record_time"))
             .filter(F.col("copies") >= 2))
@@ -113,4 +113,4 @@ def watermark_coverage(feeds: dict[str, DataFrame], delays_minutes=(0, 2, 5, 10,
     rows = reduce(DataFrame.unionByName, out)
     return rows.select("feed", F.col("delay_minutes").cast("int"), "events",
                        F.col("on_time").cast("long"),
-                       (F.col("on_time") / F.col("events")).cast("double").alias("share"))
+                       F.try_divide(F.col("on_time"), F.col("events")).cast("double").alias("share"))

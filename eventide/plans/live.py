@@ -4,12 +4,13 @@ A recorded feed is replayed through a live job one micro-batch per UTC hour
 of record time (see ``sources.replay``): the job's own streaming aggregate,
 watermark, state and checkpoint do the work, and its batch writer appends the
 changelog. The changelog, its current values, the late rows and the job
-reports are then read from what the run wrote. One run per job and feed
-folder is made per process (both jobs together) and shared by the queries that read it.
+reports are then read from what the run wrote. Queries over the same feed share
+one run of both jobs for as long as the feed's files stay as they are.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -31,7 +32,9 @@ from eventide.streaming.jobs import ACTIVITY, ORDERS, JobSpec, start_job
 from eventide.streaming.sinks import SummaryAppender, preview
 
 FEEDS = {"orders": common.order_feed, "activity": common.activity_feed}
+FEED_TABLES = {"orders": "order_feed", "activity": "activity_feed"}
 LABEL = "spark_batch"
+RESUME_AT = "2026-03-15T12:00:00Z"
 
 
 def _delay_us(delay: str) -> int:
@@ -82,8 +85,7 @@ def replay_job(spark: SparkSession, run: LiveRun,
                state_partitions: int | None = None) -> LiveRun:
     """Feed steps ``start..stop-1`` of the run's replay through its live job."""
     writer = writer or SummaryAppender(run.spec.schema, target=run.sink, label_column=LABEL)
-    parts = state_partitions or run.replay.state_partitions()
-    run_steps([(run.replay, run.starter(writer, parts))], start=start, stop=stop,
+    run_steps([(run.replay, run.starter(writer, state_partitions))], start=start, stop=stop,
               on_step=lambda i, qs: run.record(i, qs[0]))
     return run
 
@@ -91,14 +93,25 @@ def replay_job(spark: SparkSession, run: LiveRun,
 _RUNS: dict[tuple, LiveRun] = {}
 
 
+def _run_key(spark: SparkSession, data_dir: str, job: str) -> tuple:
+    """The feed and its files as they are now: names, lengths and modification times."""
+    path = f"{data_dir.rstrip('/')}/{FEED_TABLES[job]}.parquet"
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+             .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+             .agg(F.count("*"), F.sum("h")).first())
+    return shared_state_dir(spark), path, tuple(files)
+
+
 def live_run(spark: SparkSession, data_dir: str, job: str) -> LiveRun:
-    """The full replay of ``job`` over ``data_dir``, made once per process.
+    """The full replay of ``job`` over ``data_dir``, made anew when the feed's files change.
 
-    Both live jobs are replayed together the first time either is needed,
-    as they run in production; the other job's run is kept for later reads.
+    Both live jobs are replayed together when either is needed, as they run in
+    production; the other job's run is kept for later reads.
     """
+    keys = {name: _run_key(spark, data_dir, name) for name in FEEDS}
+
     def key(name):
-        return (shared_state_dir(spark), data_dir.rstrip("/"), name)
+        return keys[name]
     if key(job) not in _RUNS:
         missing = [name for name in FEEDS if key(name) not in _RUNS]
         for run in run_live_jobs(spark, [prepare(spark, data_dir, name) for name in missing]):
@@ -222,14 +235,10 @@ def order_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("order_count").alias("corrected_orders"))
 
 
-def _resumed(spark: SparkSession, data_dir: str, job: str, stop_before: str | None) -> DataFrame:
+def _resumed(spark: SparkSession, data_dir: str, job: str, stop_before: str) -> DataFrame:
     run = prepare(spark, data_dir, job)
-    steps = run.replay.steps
-    if stop_before:
-        instant = spark.sql(f"SELECT unix_micros(timestamp'{stop_before}')").first()[0]
-        split = run.replay.index_before(instant)
-    else:
-        split = len(steps) // 2
+    instant = int(dt.datetime.fromisoformat(stop_before).timestamp()) * 1_000_000
+    split = run.replay.index_before(instant)
     replay_job(spark, run, stop=split)
     # The first application stops here; the second resumes from the same checkpoint.
     replay_job(spark, run, start=split)
@@ -237,13 +246,13 @@ def _resumed(spark: SparkSession, data_dir: str, job: str, stop_before: str | No
 
 
 def order_stream_resume(spark: SparkSession, data_dir: str,
-                        stop_before: str | None = None) -> DataFrame:
+                        stop_before: str = RESUME_AT) -> DataFrame:
     """Live order job stopped midway (before ``stop_before``) and resumed from its checkpoint."""
     return _resumed(spark, data_dir, "orders", stop_before)
 
 
 def activity_stream_resume(spark: SparkSession, data_dir: str,
-                           stop_before: str | None = None) -> DataFrame:
+                           stop_before: str = RESUME_AT) -> DataFrame:
     """Live activity job stopped midway and resumed from its checkpoint."""
     return _resumed(spark, data_dir, "activity", stop_before)
 
@@ -256,7 +265,7 @@ def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
     """
     pairs = [(run.replay, run.starter(SummaryAppender(run.spec.schema, target=run.sink,
                                                       label_column=LABEL),
-                                      state_partitions or run.replay.state_partitions()))
+                                      state_partitions))
              for run in runs]
 
     def on_step(i: int, queries) -> None:
@@ -268,16 +277,31 @@ def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
     return runs
 
 
-def live_jobs_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both live jobs in one bounded run; per job, rows appended, current keys and late rows."""
-    runs = run_live_jobs(spark, [prepare(spark, data_dir, "orders"),
-                                 prepare(spark, data_dir, "activity")])
+def live_jobs_entry(spark: SparkSession, data_dir: str, sink: str | None = None,
+                    checkpoint: str | None = None, size: str = WINDOW,
+                    watermarks: dict[str, str] | None = None,
+                    state_partitions: int | None = None) -> DataFrame:
+    """Both live jobs in one bounded run; per job, rows appended, current keys and late rows.
+
+    ``sink`` and ``checkpoint`` are folders that get one subfolder per job (by default new ones in
+    the shared state folder); ``watermarks`` gives delays by job name.
+    """
+    runs = []
+    keys = {job: _run_key(spark, data_dir, job) for job in FEEDS}
+    for job in FEEDS:
+        run = prepare(spark, data_dir, job, size, (watermarks or {}).get(job))
+        run.sink = f"{sink}/{job}" if sink else run.sink
+        run.checkpoint = f"{checkpoint}/{job}" if checkpoint else run.checkpoint
+        runs.append(run)
+    run_live_jobs(spark, runs, state_partitions)
+    default = not (sink or checkpoint or watermarks) and size == WINDOW
     report = []
     for run in runs:
         log = changelog_of(spark, run)
         report.append((run.spec.name, log.count(), _current(spark, run).count(),
                        late_rows_of(spark, run).count()))
-        _RUNS.setdefault((shared_state_dir(spark), data_dir.rstrip("/"), run.spec.name), run)
+        if default:
+            _RUNS[keys[run.spec.name]] = run
     return spark.createDataFrame(report, "job string, changelog_rows long, current_keys long, "
                                          "late_rows long")
 

@@ -54,8 +54,9 @@ def shared_state_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if not path:
-            # Unset: use a folder beside the session's tables (the warehouse is
-            # shared storage on a cluster) and make it the checkpoint folder.
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            # One machine: a folder beside the session's tables will do.
             warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
             path = f"{warehouse}/_eventide_state"
         spark.sparkContext.setCheckpointDir(path)
@@ -78,3 +79,13 @@ def materialize(df):
     """
     shared_state_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished tables directly under ``path``; none when it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [f.getPath() for f in files.listStatus(folder) if f.isDirectory()]
+    return [p.getName() for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]

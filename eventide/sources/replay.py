@@ -38,18 +38,11 @@ class FeedReplay:
         self.staged = f"{self.root}/staged"
         staged = feed.select(*[f.name for f in BROKER_RECORD.fields]).withColumn(
             STEP_COLUMN, record_step("timestamp", step_us))
-        staged.write.mode("overwrite").partitionBy(STEP_COLUMN).parquet(self.staged)
+        # Rows of a step go to few files: busy steps are split, small ones joined.
+        staged.hint("rebalance", F.col(STEP_COLUMN)).write.mode("overwrite").partitionBy(STEP_COLUMN).parquet(self.staged)
         # One row per non-empty step: bounded by the time span, not the data volume.
-        counts = dict(spark.read.parquet(self.staged).groupBy(STEP_COLUMN).count().collect())
-        self.steps: list[int] = sorted(counts)
-        self.step_rows: list[int] = [counts[s] for s in self.steps]
-
-    def state_partitions(self, rows_per_partition: int = 1_000_000,
-                         most: int | None = None) -> int:
-        """Parts for a stateful query over this replay, sized to its busiest step."""
-        most = most or 4 * self.spark.sparkContext.defaultParallelism
-        busiest = max(self.step_rows, default=0)
-        return max(1, min(most, -(-busiest // rows_per_partition)))
+        found = spark.read.parquet(self.staged).select(STEP_COLUMN).distinct().collect()
+        self.steps: list[int] = sorted(row[0] for row in found)
 
     def step_start(self, index: int):
         """Record-time start of step ``index`` as epoch microseconds."""
@@ -83,9 +76,11 @@ def run_steps(replays: list[tuple[FeedReplay, Callable[[DataFrame], StreamingQue
     """
     last = max(len(r.steps) for r, _ in replays) if stop is None else stop
     for i in range(start, last):
-        queries = [starter(replay.stream(min(i, len(replay.steps) - 1)))
-                   for replay, starter in replays if i < len(replay.steps)]
+        queries: list[StreamingQuery] = []
         try:
+            for replay, starter in replays:
+                if i < len(replay.steps):
+                    queries.append(starter(replay.stream(i)))
             for q in queries:
                 q.awaitTermination()
         except Exception:

@@ -1,8 +1,8 @@
 """Landing a feed as a typed table partitioned by event date, with a quarantine.
 
 Two streaming queries read the same source: one writes decodable events with
-an event time to the archive, the other writes every other record to the
-quarantine. Both use the file sink, whose commit log makes each micro-batch
+an event time to the archive, the other writes every other record as it was
+received to the quarantine. Both use the file sink, whose commit log makes each micro-batch
 land exactly once, so a restarted stream never duplicates rows.
 """
 
@@ -14,14 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.codec import decode_payload, payload_status
 from eventide.functions.timeline import utc_day
-from eventide.operators.quality import quarantine
 
 RECORD = ("partition", "offset", "record_time")
 
 
 def archive_rows(records: DataFrame, schema) -> DataFrame:
     src = records.withColumnRenamed("timestamp", "record_time")
-    decoded = decode_payload(src, schema, keep=RECORD + ("value",))
+    decoded = decode_payload(src, schema, keep=RECORD + ("key", "value", "topic", "timestampType"))
     return decoded.withColumn("status", payload_status("value", "timestamp"))
 
 
@@ -32,7 +31,9 @@ def start_archive(records: DataFrame, schema, archive: str, quarantine_path: str
     fields = [f.name for f in schema.fields]
     good = rows.filter(F.col("status") == "ok").select(
         *RECORD, *fields, utc_day("timestamp").alias("event_date"))
-    bad = quarantine(rows)
+    bad = rows.filter(F.col("status") != "ok").select(
+        "key", "value", "topic", "partition", "offset", F.col("record_time").alias("timestamp"),
+        "timestampType", F.col("status").alias("reason"))
     queries = []
     for df, path, name, parts in ((good, archive, "archive", ["event_date"]),
                                   (bad, quarantine_path, "quarantine", None)):

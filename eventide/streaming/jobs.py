@@ -98,9 +98,13 @@ def run_together(spark: SparkSession, starters: list[Callable[[], StreamingQuery
     """
     queries = [start() for start in starters]
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
-            spark.streams.resetTerminated()
+        running = True
+        while running:
+            # Looked at before the errors: a query that fails meanwhile gets another round.
+            running = any(q.isActive for q in queries)
+            if running:
+                spark.streams.awaitAnyTermination()
+                spark.streams.resetTerminated()
             for q in queries:
                 if not q.isActive and q.exception() is not None:
                     raise RuntimeError(f"query {q.name or q.id} failed: {q.exception()}")

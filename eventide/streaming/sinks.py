@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.summaries import conform
+from eventide.session import subfolders
+
+
+BATCH_FOLDER = "write_batch"
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -91,7 +95,8 @@ class SummaryAppender:
                  .option("createTableColumnTypes", jdbc_column_types(self.schema))
                  .mode("append").save())
             else:
-                out.write.mode("append").parquet(self.target)
+                # A folder for each batch: one that is delivered again replaces itself.
+                out.write.mode("overwrite").parquet(f"{self.target}/{BATCH_FOLDER}={batch_id}")
             self.written.append((batch_id, n))
         finally:
             out.unpersist()
@@ -122,20 +127,24 @@ class KeyedMerger:
                  closed_after: dt.timedelta | None = None, time_column: str = "window_end"):
         self.schema, self.keys, self.target = schema, keys, target.rstrip("/")
         self.closed_after, self.time_column = closed_after, time_column
-        self.versions: list[int] = []
-        self.closed: list[int] = []
+
+    def _batches(self, spark: SparkSession, part: str) -> list[int]:
+        """Batches with a finished folder in ``part`` of the table, also from earlier applications."""
+        return sorted(int(name.partition("=")[2]) for name in subfolders(spark, f"{self.target}/{part}"))
 
     def _open(self, spark: SparkSession, version: int) -> DataFrame:
         return conform(spark.read.parquet(f"{self.target}/open/v={version}"), self.schema)
 
     def current(self, spark: SparkSession) -> DataFrame:
         parts = []
-        if self.versions:
-            parts.append(self._open(spark, max(self.versions)))
-        if self.closed:
+        versions = self._batches(spark, "open")
+        if versions:
+            parts.append(self._open(spark, versions[-1]))
+        # Rows closed by a batch whose open part isn't written yet still stand in the version before.
+        closed = [b for b in self._batches(spark, "closed") if versions and b <= versions[-1]]
+        if closed:
             parts.append(conform(spark.read.schema(self.schema).parquet(
-                *[f"{self.target}/closed/batch={b}" for b in sorted(set(self.closed))]),
-                self.schema))
+                *[f"{self.target}/closed/batch={b}" for b in closed]), self.schema))
         if not parts:
             return spark.createDataFrame([], self.schema)
         out = parts[0]
@@ -150,7 +159,7 @@ class KeyedMerger:
         try:
             if changed.count() == 0:
                 return
-            earlier = [v for v in self.versions if v < batch_id]
+            earlier = [v for v in self._batches(spark, "open") if v < batch_id]
             if earlier:
                 prev = self._open(spark, max(earlier))
                 match = [prev[k].eqNullSafe(changed[k]) for k in self.keys]
@@ -164,11 +173,8 @@ class KeyedMerger:
                 edge = F.lit(latest - self.closed_after)
                 done = merged.filter(F.col(self.time_column) <= edge)
                 done.write.mode("overwrite").parquet(f"{self.target}/closed/batch={batch_id}")
-                self.closed.append(batch_id)
                 still_open = merged.filter(F.col(self.time_column) > edge)
             still_open.write.mode("overwrite").parquet(f"{self.target}/open/v={batch_id}")
-            if batch_id not in self.versions:
-                self.versions.append(batch_id)
         finally:
             changed.unpersist()
             if merged is not None:

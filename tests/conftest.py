@@ -7,6 +7,8 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
@@ -35,16 +37,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def feed(spark, payloads, start_offset=0, record_times=None, partition=0):
-    """A broker-record table built from payload texts (None for a null value)."""
-    import datetime as dt
-    from eventide.schemas import BROKER_RECORD
-    base = dt.datetime(2026, 3, 14, 10, 0, 0)
-    rows = []
-    for i, p in enumerate(payloads):
-        rt = record_times[i] if record_times else base + dt.timedelta(seconds=i)
-        rows.append((None, None if p is None else p.encode("utf-8"), "t", partition,
-                     start_offset + i, rt, 0))
-    return spark.createDataFrame(rows, BROKER_RECORD)

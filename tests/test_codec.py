@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import feed
+from broker_rows import feed
 
 from eventide import schemas
 from eventide.functions.codec import decode_payload, encode_record

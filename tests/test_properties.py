@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import feed
+from broker_rows import feed
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

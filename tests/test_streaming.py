@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import feed
+from broker_rows import feed
 from pyspark.sql import functions as F
 
 from eventide import schemas
