@@ -18,7 +18,8 @@ DATE = "2026-01-01T00:00:00Z"
 
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
            "payload_bytes long, payload binary, archive string, gap_start long, gap_bytes long, gap_reason string")
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+_VERSION = re.compile(rb"WARC/1\.\d\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.\d\r\n")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -59,7 +60,7 @@ def inflate(data: bytes, start: int) -> tuple[bytes, int]:
 def parse(data: bytes, start: int = 0) -> tuple[dict, int]:
     """The checked record at ``start`` and the position after it; raises ValueError on any damage."""
     head_end = data.find(b"\r\n\r\n", start)
-    if not data.startswith(b"WARC/1.", start) or head_end < 0:
+    if not _VERSION.match(data, start) or head_end < 0:
         raise ValueError("no record header")
     lines = data[start:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     head = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
