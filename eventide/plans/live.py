@@ -35,6 +35,8 @@ FEEDS = {"orders": common.order_feed, "activity": common.activity_feed}
 FEED_TABLES = {"orders": "order_feed", "activity": "activity_feed"}
 LABEL = "spark_batch"
 RESUME_AT = "2026-03-15T12:00:00Z"
+#: Parts of a replay's state. Every step pays for each part; feeds with many open keys need more.
+STATE_PARTITIONS = 2
 
 
 def _delay_us(delay: str) -> int:
@@ -82,7 +84,7 @@ def prepare(spark: SparkSession, data_dir: str, job: str, size: str = WINDOW,
 def replay_job(spark: SparkSession, run: LiveRun,
                writer: Callable[[DataFrame, int], None] | None = None,
                start: int = 0, stop: int | None = None,
-               state_partitions: int | None = None) -> LiveRun:
+               state_partitions: int | None = STATE_PARTITIONS) -> LiveRun:
     """Feed steps ``start..stop-1`` of the run's replay through its live job."""
     writer = writer or SummaryAppender(run.spec.schema, target=run.sink, label_column=LABEL)
     run_steps([(run.replay, run.starter(writer, state_partitions))], start=start, stop=stop,
@@ -258,7 +260,7 @@ def activity_stream_resume(spark: SparkSession, data_dir: str,
 
 
 def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
-                  state_partitions: int | None = None) -> list[LiveRun]:
+                  state_partitions: int | None = STATE_PARTITIONS) -> list[LiveRun]:
     """Run several live jobs in this application, step by step, until their feeds end.
 
     If one job fails, all are stopped and the error is raised.
@@ -280,7 +282,7 @@ def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
 def live_jobs_entry(spark: SparkSession, data_dir: str, sink: str | None = None,
                     checkpoint: str | None = None, size: str = WINDOW,
                     watermarks: dict[str, str] | None = None,
-                    state_partitions: int | None = None) -> DataFrame:
+                    state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
     """Both live jobs in one bounded run; per job, rows appended, current keys and late rows.
 
     ``sink`` and ``checkpoint`` are folders that get one subfolder per job (by default new ones in
