@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.codec import payload_text
 from eventide.functions.timeline import hour_start
-from eventide.session import materialize
 
 BAD_PAYLOAD = ("no_payload", "malformed")
 
@@ -27,30 +26,23 @@ def hourly_quality(status_rows: DataFrame, id_col: str,
 
     ``resent`` counts records whose id already occurred at an earlier
     (record_time, partition, offset): per hour, the records with an id minus
-    the ids first seen in that hour. Rows are first combined per (hour, id);
-    that aggregate is materialized once and both the hourly counts and the
-    first sightings read it, so the feed is scanned and decoded once.
+    the ids first seen in that hour. Rows are first combined per (hour, id), so
+    finding an id's first hour orders nothing and reads the feed once.
     """
     is_object = F.col("status").isin("ok", "no_event_time")
     flags = {"records": F.lit(True),
              "bad_payload": F.col("status").isin(*BAD_PAYLOAD),
              "no_event_time": F.col("status") == "no_event_time"}
     flags.update({name: is_object & cond for name, cond in checks.items()})
-    per_id = materialize(
+    per_id = (
         status_rows.groupBy(hour_start("record_time").alias("hour_start"), id_col)
         .agg(*[F.count(F.when(cond, 1)).alias(name) for name, cond in flags.items()],
-             F.min(F.struct("record_time", "partition", "offset")).alias("first")))
-    per_hour = per_id.groupBy("hour_start").agg(
+             F.min(F.struct("record_time", "partition", "offset")).alias("first"))
+        .withColumn("earliest", F.min("first").over(Window.partitionBy(id_col))))
+    again = F.col("records") - F.col("first").eqNullSafe(F.col("earliest")).cast("long")
+    return per_id.groupBy("hour_start").agg(
         *[F.sum(name).alias(name) for name in flags],
-        F.sum(F.when(F.col(id_col).isNotNull(), F.col("records"))).alias("_with_id"))
-    firsts = (per_id.filter(F.col(id_col).isNotNull()).groupBy(id_col)
-              .agg(F.min("first").alias("first"))
-              .groupBy(hour_start("first.record_time").alias("hour_start"))
-              .agg(F.count(F.lit(1)).alias("_firsts")))
-    out = per_hour.join(firsts, "hour_start", "left")
-    resent = (F.coalesce(F.col("_with_id"), F.lit(0)) - F.coalesce(F.col("_firsts"), F.lit(0)))
-    return out.select("hour_start", *[F.col(n).cast("long").alias(n) for n in flags],
-                      resent.cast("long").alias("resent"))
+        F.coalesce(F.sum(F.when(F.col(id_col).isNotNull(), again)), F.lit(0)).alias("resent"))
 
 
 def copies(decoded: DataFrame, id_col: str) -> DataFrame:
