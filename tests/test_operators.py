@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventide.operators.conversion import follow_up_orders
 from eventide.operators.ranking import global_top_k
 from eventide.operators.revenue import category_pairs, heavy_user_share
-from eventide.operators.visits import gap_sessions
+from eventide.operators.visits import funnel_timing_daily, gap_sessions
 from eventide.plans.feeds import first_copies
 
 BASE = dt.datetime(2026, 3, 14, 0, 0, 0)
@@ -114,3 +114,15 @@ def test_first_copies_keep_earliest_record(spark):
     kept = sorted(((r.partition, r.offset), r.order_id)
                   for r in first_copies(df, "order_id").collect())
     assert kept == [((0, 3), None), ((0, 4), None), ((0, 9), "a"), ((2, 2), "b")]
+
+
+def test_funnel_timing_counts_steps_from_the_first_login(spark):
+    # Made-up visits: (session, event type, seconds after the start of the day).
+    rows = [("a", "search", 5), ("a", "login", 10), ("a", "search", 40), ("a", "search", 40), ("a", "checkout", 110),
+            ("b", "login", 0), ("b", "search", 10), ("b", "Checkout", 20),
+            ("c", "checkout", 1), ("d", "login", 9), ("d", "logout", 9), (None, "login", 0), (None, "search", 1)]
+    events = spark.createDataFrame([(s, e, BASE + dt.timedelta(seconds=t)) for s, e, t in rows],
+                                   "session_id string, event_type string, timestamp timestamp")
+    got = sorted(tuple(r)[1:] for r in funnel_timing_daily(events).collect())
+    assert got == [(2, "search", 2, 20.0), (4, "checkout", 1, 100.0), (5, "logout", 1, 0.0)]
+    assert funnel_timing_daily(events.limit(0)).count() == 0
