@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from eventide.llm.storage import stored
 from eventide.llm.words import sequence_hashes, slices, split_words, text_buffers
 
+#: Automata of this many words together are kept for the next documents; one alone may be longer.
+AUTOMATON_WORDS = 50_000
+
 
 class SuffixAutomaton:
     """All word runs of a passage as paths from state 0."""
@@ -136,14 +139,18 @@ def _windows(window: int):
 def _match(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automata: dict[tuple, SuffixAutomaton] = {}
+        held = 0
         for part in slices(batches):
             rows = []
             columns = (part[c].to_pylist() for c in ("doc_id", "start", "text", "from_doc", "from_start"))
             for i, (doc_id, start, text, *source) in enumerate(zip(*columns, strict=True)):
                 if (key := tuple(source)) not in automata:
-                    if len(automata) >= 16:
+                    words = part["from_text"][i].as_py().split()
+                    if held + len(words) > AUTOMATON_WORDS:
                         automata.clear()
-                    automata[key] = SuffixAutomaton(part["from_text"][i].as_py().split())
+                        held = 0
+                    automata[key] = SuffixAutomaton(words)
+                    held += len(words)
                 rows += [(doc_id, start + a, start + b) for a, b in automata[key].long_matches(text.split(), window)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows, strict=True)],
