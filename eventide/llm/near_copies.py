@@ -130,9 +130,11 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     doc_id are one document for linking. An empty table gives an empty result.
 
     Copies with equal sets are one class from the start, so a group of exact copies costs one row
-    per copy. In a bucket of equal bands every class meets the bucket's smallest member; members
-    that this leaves in different groups then meet their next neighbours in a bounded share of
-    the bucket. The pairs grow with the documents, never with the square of a bucket.
+    per copy. In a bucket of equal bands every class meets the bucket's smallest member, and members
+    that this leaves in different groups meet some of their neighbours. What is then still apart
+    in a bucket is joined by its rare shingles, whatever the bucket's size. What can still be missed is
+    a pair that no band brings together (3 in a million at 80 percent, more below) or whose
+    estimate is ``SLACK`` deviations too low.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(docs.mapInArrow(
@@ -174,6 +176,9 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     links = links.union(confirmed(_between_groups(others, connected_components(links))))
     groups = connected_components(links)
     links = links.union(confirmed(_neighbours(shared, groups).distinct()))
+    groups = connected_components(links)
+    # What is still apart is joined in full: no pair of a bucket is left out for its size.
+    links = links.union(confirmed(_by_rare_shingles(company, shared, groups, shingle, percent)))
     groups = connected_components(links.union(members))
     return (sketches.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
@@ -202,3 +207,56 @@ def _neighbours(shared: DataFrame, groups: DataFrame, reach: int = 8, part: int
     after = F.collect_list("doc_id").over(order.rowsBetween(1, reach))
     return (loose.select(F.col("doc_id").alias("a"), after.alias("others"))
             .select("a", F.explode("others").alias("b")))
+
+
+def _open_documents(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``doc_id, own_group`` of all documents in buckets whose members are in several groups."""
+    label = groups.select(F.col("id").alias("doc_id"), "component_id")
+    grouped = shared.join(label, "doc_id", "left").select(
+        "key", "doc_id", F.coalesce("component_id", "doc_id").alias("own_group"))
+    several = (grouped.groupBy("key").agg(F.min("own_group").alias("low"), F.max("own_group").alias("high"))
+               .where("low < high").select("key"))
+    return grouped.join(several, "key").select("doc_id", "own_group").distinct()
+
+
+def _shingle_rows(shingle: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            sets, at = shingle_sets(split_words(part["text"], lower=True), shingle)
+            owner = np.repeat(np.arange(part.num_rows), np.diff(at))
+            yield pa.RecordBatch.from_arrays(
+                [*(part[c].take(pa.array(owner)) for c in ("doc_id", "own_group", "size")), pa.array(sets.view(np.int64))],
+                ["doc_id", "own_group", "size", "item"])
+    return run
+
+
+def _by_rare_shingles(company: DataFrame, shared: DataFrame, groups: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs ``a, b`` of different groups that can still reach ``percent``, found by prefix filtering.
+
+    Put the shingles of all documents in one order. The first shingle that two linked documents
+    share has all their other common ones after it, so it stands early in both. Shingles that
+    only one group has come first, as they join nothing, then the rarest: pages on one template
+    meet by what they have besides the template.
+    """
+    items = (company.join(_open_documents(shared, groups), "doc_id")
+             .select("doc_id", "own_group", F.col("n_shingles").alias("size"), "text")
+             .mapInArrow(_shingle_rows(shingle), "doc_id long, own_group long, size long, item long"))
+    spread = (items.groupBy("item").agg(F.count("*").alias("n"), F.min("own_group").alias("low"), F.max("own_group").alias("high"))
+              .where("low < high").select("item", "n"))
+    # ``rest`` counts a document's shingles from this one on: the most that a pair can share.
+    later = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("item"))
+    early = stored(items.join(spread, "item").withColumn("rest", F.row_number().over(later))
+                   .where(F.col("rest") * 100 >= F.col("size") * percent).drop("n"))
+    sides = {"a": early.where(F.col("rest") * (100 + percent) >= F.col("size") * 2 * percent), "b": early}
+    sides = {s: df.select("item", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "own_group", "size", "rest")))
+             for s, df in sides.items()}
+    # Groups meet before their members do, so that a large group's members never meet each other.
+    met = {s: df.groupBy("item", f"own_group_{s}").agg(F.min(f"size_{s}").alias(f"size_{s}"), F.max(f"rest_{s}").alias(f"rest_{s}"))
+           for s, df in sides.items()}
+    reachable = F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    between = (met["a"].join(met["b"], "item").where("own_group_a <> own_group_b").where(reachable)
+               .select("item", "own_group_a", "own_group_b"))
+    # The shorter document is ``a``.
+    return (between.join(sides["a"], ["item", "own_group_a"]).join(sides["b"], ["item", "own_group_b"])
+            .where("size_a <= size_b").where(reachable)
+            .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct())

@@ -4,7 +4,9 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -64,6 +66,29 @@ def test_near_copies(spark, docs):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_on_one_template(spark):
+    # Made-up pages: all share 156 words (Jaccard 0.78), and every two share 3 to 5 more (0.807 and up).
+    rng, count = random.Random(7), 3000
+    pages = []
+    for i in range(count):
+        shared = 3 + i // 2 % 3
+        own = [f"pair{i // 2}x{j}" for j in range(shared)] + [f"page{i}x{j}" for j in range(22 - shared)]
+        pages.append([f"template{j}" for j in range(156)] + own)
+    places = list(range(count))
+    rng.shuffle(places)
+    held = Counter(w for page in pages for w in page)
+    columns = {w: j for j, w in enumerate(w for w, n in held.items() if n > 1)}
+    table = np.zeros((count, len(columns)), np.float32)
+    for place, page in zip(places, pages, strict=True):
+        table[place, [columns[w] for w in page if w in columns]] = 1
+    common = table @ table.T
+    linked = 100 * common >= 80 * (2 * 178 - common)
+    assert (linked.sum(axis=1) == 2).all()
+    rows = [(place, " ".join(page)) for place, page in zip(places, pages, strict=True)]
+    got = {r.doc_id: r.component_id for r in near_copies(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1).collect()}
+    assert got == dict(enumerate(linked.argmax(axis=1).tolist()))
+
+
 def test_repeated_spans(docs):
     first, expected = {}, {}
     for i, text in enumerate(texts()):
