@@ -16,8 +16,8 @@ CHUNK_BYTES = 2048
 #: Longest text in bytes, lowest and highest ratio of plain to compressed size. Short texts carry
 #: the frame's fixed cost; longer ones share more with their own beginning.
 WHOLE_BANDS = [(64, 0.0, 1.5), (256, 0.85, 2.5), (1024, 1.2, 3.0), (8192, 1.5, 4.0), (None, 1.6, 6.0)]
-#: The same limits for every full chunk of a longer text: one long run of repeats or of
-#: incompressible characters is enough to reject it.
+#: The same limits for every full chunk of a longer text, and for its last 2048 bytes: one long run
+#: of repeats or of incompressible characters is enough to reject it, wherever it lies.
 CHUNK_BAND = (1.4, 4.0)
 
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -34,8 +34,10 @@ def compression_verdict(text: bytes, compressor: zstandard.ZstdCompressor) -> tu
         return True, None, None, None
     whole = len(text) / len(compressor.compress(text))
     low, high = next((low, high) for most, low, high in WHOLE_BANDS if most is None or len(text) <= most)
-    parts = [CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES]))
-             for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    starts = list(range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES))
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
+    parts = [CHUNK_BYTES / len(compressor.compress(text[i:i + CHUNK_BYTES])) for i in starts]
     fits = low <= whole <= high and all(CHUNK_BAND[0] <= r <= CHUNK_BAND[1] for r in parts)
     return fits, whole, min(parts, default=None), max(parts, default=None)
 
@@ -87,8 +89,8 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id, text``; other columns are ignored. ``base_failed`` marks texts with fewer than
     ten words or with over a fifth of their words in repeated five-word windows. ``kept`` needs
-    that test passed and the zstandard ratios of the whole text and of each full chunk inside
-    their bands. A null text counts as empty: all counts are 0 and it isn't kept. Every row is
+    that test passed and the zstandard ratios of the whole text and of each chunk, the last
+    2048 bytes included, inside their bands. A null text counts as empty: all counts are 0 and it isn't kept. Every row is
     judged on its own, so repeated rows get equal verdicts.
     """
     return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(_judge, SCHEMA)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from eventide.llm.near_copies import near_copies
 from eventide.llm.packing import pack_documents
 from eventide.llm.quality import fit_quality, score_quality
 from eventide.llm.repeated_spans import SuffixAutomaton, remove_repeated_spans
-from eventide.llm.text_rules import judge_texts
+from eventide.llm.text_rules import LEVEL, compression_verdict, judge_texts
 from eventide.llm.token_counts import count_tokens
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -158,6 +159,16 @@ def test_compression_rejects_repeats_and_noise(spark):
     assert {r.doc_id: (r.base_failed, r.kept) for r in rows} == {1: (False, True), 2: (False, False), 3: (False, False)}
 
 
+def test_noise_is_rejected_at_either_end():
+    # Made-up text and noise; the noise at the end is shorter than a chunk.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(300)]
+    good = " ".join(rng.choices(words, k=2000)).encode()[:4096]
+    noise = bytes(rng.choices(range(33, 127), k=2000))
+    compressor = zstandard.ZstdCompressor(level=LEVEL)
+    assert [compression_verdict(t, compressor)[0] for t in (good, noise + good, good + noise)] == [True, False, False]
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(2)
     plain = [" ".join("".join(rng.choices(["ra", "lo", "mi", "ten", "su"], k=3)) for _ in range(40)) for _ in range(240)]
