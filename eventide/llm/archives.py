@@ -46,15 +46,25 @@ def member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start`` and the position after it; raises on damage."""
+def inflate(data: bytes, start: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``start`` holds up to any damage, the position after it, and the damage."""
     unpacker, parts, at = zlib.decompressobj(31), [], start
     while not unpacker.eof:
         if at >= len(data):
-            raise ValueError("member cut short")
-        parts.append(unpacker.decompress(data[at:at + 65536]))
+            return b"".join(parts), at, "member cut short"
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[at:at + 65536]))
+        except zlib.error as e:
+            # A failed call returns nothing: go up to the damage byte by byte.
+            try:
+                while True:
+                    parts.append(before.decompress(data[at:at + 1]))
+                    at += 1
+            except zlib.error:
+                return b"".join(parts), at, str(e)
         at += 65536
-    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data)
+    return b"".join(parts), min(at, len(data)) - len(unpacker.unused_data), ""
 
 
 def parse(data: bytes, start: int = 0) -> tuple[dict, int]:
@@ -76,36 +86,63 @@ def parse(data: bytes, start: int = 0) -> tuple[dict, int]:
     return head | {"block": block}, after + 4
 
 
+def sound_records(content: bytes, damage: str) -> tuple[list[dict], str]:
+    """The sound records in a member's content, and the first damage.
+
+    In a damaged member only a digest shows that a record is sound.
+    """
+    found, at = [], 0
+    while at < len(content):
+        try:
+            item, after = parse(content, at)
+            if damage and "warc-block-digest" not in item:
+                raise ValueError("no digest in a damaged member")
+            found.append(item)
+            at = after
+        except ValueError as e:
+            damage = damage or str(e)
+            following = _VERSION.search(content, at + 1)
+            at = following.start() if following else len(content)
+    return found, damage
+
+
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | str]]:
-    """Every sound record and every damaged range of an archive, in order, as ``(start, end, found)``.
+    """Every sound record and every damaged range of an archive as ``(start, end, found)``.
 
-    ``found`` is the record's headers and block, or the reason why a range was left out. After a
+    ``found`` is the record's headers and block, or the reason why a range is damaged. After a
     failed check the search goes on at the next gzip member or version line that holds a sound
-    record, so damage costs the records it touches and no later ones.
+    record, inside a member in its inflated content, so damage costs the records it touches and no
+    others. The range of a damaged member is the whole member, sound records in it included.
     """
     at, bad, reason = 0, None, ""
+    taken, taken_to = [], 0
     while at < len(data):
-        try:
-            if data.startswith(b"\x1f\x8b\x08", at):
-                content, after = inflate(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    item, inner = parse(content, inner)
-                    found.append(item)
-            else:
+        if data.startswith(b"\x1f\x8b\x08", at):
+            content, after, broken = inflate(data, at)
+            found, damage = sound_records(content, broken)
+            if broken and found:
+                taken, taken_to = found, after
+        else:
+            try:
                 item, after = parse(data, at)
-                found = [item]
-        except (ValueError, zlib.error) as e:
-            if bad is None:
-                bad, reason = at, str(e)
-            following = _START.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if bad is not None:
+                # A damaged member may hold its records uncompressed: they are read already.
+                found, damage, broken = [item], "", ""
+                if at < taken_to and item in taken:
+                    at = after
+                    continue
+            except ValueError as e:
+                found, damage = [], str(e)
+                broken = damage
+        if damage and bad is None:
+            bad, reason = at, damage
+        elif not damage and bad is not None:
             yield bad, at, reason
             bad = None
         for item in found:
             yield at, after, item
+        if broken:
+            following = _START.search(data, at + 1)
+            after = following.start() if following else len(data)
         at = after
     if bad is not None:
         yield bad, len(data), reason

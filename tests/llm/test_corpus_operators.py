@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -97,6 +98,19 @@ def test_damage_costs_only_the_records_it_touches():
         assert sum(end - start for start, end in gaps) == len(parts[1]) + len(foreign) + len(parts[4]) - 30
 
 
+def test_damage_in_a_member_of_several_records():
+    # The damage is made up: a changed payload before packing, a member cut short, a wrong checksum.
+    records = [record(i, "u", random.Random(i).randbytes(3000)) for i in range(6)]
+    changed = records[2][:-9] + bytes([records[2][-9] ^ 1]) + records[2][-8:]
+    whole = member(b"".join(records))
+    cases = [(member(b"".join([*records[:2], changed, *records[3:]])), [0, 1, 3, 4, 5]),
+             (whole[:len(whole) // 2 + 500], [0, 1, 2]), (whole[:-8] + b"\0" * 8, [0, 1, 2, 3, 4, 5])]
+    for data, sound in cases:
+        found = list(salvage(data + member(record(9, "u", b"last"))))
+        assert [f["warc-record-id"] for _, _, f in found if isinstance(f, dict)] == [f"<urn:page:{i}>" for i in [*sound, 9]]
+        assert [(start, end) for start, end, f in found if isinstance(f, str)] == [(0, len(data))]
+
+
 def test_vector_links(spark):
     rng = np.random.default_rng(6)
     base = rng.standard_normal((40, 32))
