@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.archives import read_archives, write_archives
+from eventide.llm.clusters import cluster_vectors
+from eventide.llm.languages import fit_languages, predict_languages
 from eventide.llm.mixing import mix_sources, word_count
 from eventide.llm.near_copies import near_copies
 from eventide.llm.near_vectors import near_vectors
@@ -106,3 +108,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more: links and group of each vector."""
     return near_vectors(table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after five rounds over 40 centroids, with squared distances."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, scale=256)
+
+
+def language_held_out(doc_id: str = "doc_id") -> Column:
+    """A quarter of the documents, whose language no model sees."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document from its bytes, learned from documents with a known one."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    net = fit_languages(docs.where(~language_held_out()))
+    return predict_languages(docs.select("doc_id", "text"), net).select(
+        "doc_id", language_held_out().alias("held_out"), "lang_pred", "score")
