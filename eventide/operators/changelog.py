@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.quality import delay_band
+
 
 def current_values(changelog: DataFrame, keys: tuple[str, ...], count_column: str) -> DataFrame:
     """Latest row per key: the one with the largest count.
@@ -32,3 +34,17 @@ def late_rows(events: DataFrame, watermarks: DataFrame, size: str = "5 minutes")
     return (events.join(F.broadcast(watermarks), "step_index")
             .withColumn("window_start", w.start)
             .filter(w.end <= F.col("watermark")))
+
+
+def late_by_delay(late: DataFrame, total: int) -> DataFrame:
+    """Dropped rows per band of arrival delay, as counts and as a share of ``total`` rows.
+
+    ``max_overdue_seconds`` tells how much longer a watermark delay would have to be to keep the
+    whole band (plus one second). ``late`` has ``timestamp, record_time, window_end, watermark``.
+    """
+    delay = F.unix_micros("record_time") - F.unix_micros("timestamp")
+    overdue = F.unix_micros("watermark") - F.unix_micros("window_end")
+    return (late.groupBy(delay_band(delay).alias("band"))
+            .agg(F.count(F.lit(1)).alias("late_rows"), F.max(overdue).alias("overdue"))
+            .select("band", "late_rows", (F.col("late_rows") / F.lit(float(total))).alias("lost_share"),
+                    F.floor(F.col("overdue") / 1_000_000).cast("long").alias("max_overdue_seconds")))

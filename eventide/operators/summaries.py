@@ -1,4 +1,4 @@
-"""Windowed summaries: the order revenue and user activity aggregates.
+"""Windowed summaries: order revenue, user activity and product views, and whole visits.
 
 The same functions serve a batch backfill and a streaming job: pass a
 watermark delay to make the aggregate incremental and let late windows close.
@@ -16,6 +16,8 @@ from eventide.functions.timeline import whole_seconds
 WINDOW = "5 minutes"
 ORDER_WATERMARK = "10 minutes"
 ACTIVITY_WATERMARK = "2 minutes"
+VIEW_WATERMARK = "10 minutes"
+VISIT_GAP = "30 minutes"
 
 
 def exact_sum(col: str | Column) -> Column:
@@ -67,6 +69,37 @@ def activity_summary(events: DataFrame, size: str = WINDOW,
                       .alias("session_duration_seconds"))
 
 
+def view_counts(views: DataFrame, size: str = WINDOW, watermark: str | None = None) -> DataFrame:
+    """Product views per window, category and device."""
+    agg = _windowed(views, ("category", "device"), [F.count(F.lit(1)).alias("views")], size, watermark)
+    return agg.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                      "category", "device", "views")
+
+
+def ended_visits(events: DataFrame, size: str = VISIT_GAP, watermark: str | None = None) -> DataFrame:
+    """One row per visit: events of one session id, each less than ``size`` after the one before.
+
+    As a stream in append mode a visit comes out once, when the watermark has passed its last
+    event by ``size``, and its state is released. Events without a session id belong to no visit but
+    move the watermark.
+    """
+    if watermark:
+        events = events.withWatermark("timestamp", watermark)
+    # One condition on both columns: on the session id alone it would be applied before the watermark.
+    events = events.filter(F.when(F.col("timestamp").isNotNull(), F.col("session_id")).isNotNull())
+    # Session windows join events exactly one gap apart, so the gap is a microsecond shorter.
+    visit = F.session_window("timestamp", f"{size} -1 microseconds")
+    agg = events.groupBy(visit.alias("visit"), "session_id").agg(
+        F.min("user_id").alias("user_id"), F.min("timestamp").alias("first_event"),
+        F.max("timestamp").alias("last_event"), F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("event_type") == "checkout").alias("checkouts"),
+        F.count_if(F.col("event_type") == "logout").alias("logouts"))
+    return agg.select("session_id", "user_id", "first_event", "last_event",
+                      (whole_seconds("last_event") - whole_seconds("first_event")).alias("duration_seconds"),
+                      "events", (F.col("checkouts") > 0).alias("reached_checkout"),
+                      (F.col("logouts") > 0).alias("logged_out"))
+
+
 def conform(df: DataFrame, schema) -> DataFrame:
     """Columns of ``schema`` in its order and types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from types import ModuleType
 
-from eventide.plans import common, feeds, live, revenue, summaries, views, visits
+from eventide.plans import common, daily, feeds, live, orders, revenue, summaries, views, visits
 
-MODULES: tuple[ModuleType, ...] = (feeds, summaries, revenue, visits, views, live)
+MODULES: tuple[ModuleType, ...] = (feeds, summaries, revenue, visits, views, orders, daily, live)
 
 
 def duckdb_queries() -> dict[str, str]:

@@ -3,9 +3,9 @@
 A recorded feed is replayed through a live job one micro-batch per UTC hour
 of record time (see ``sources.replay``): the job's own streaming aggregate,
 watermark, state and checkpoint do the work, and its batch writer appends the
-changelog. The changelog, its current values, the late rows and the job
+changelog and the late rows. The changelog, its current values and the job
 reports are then read from what the run wrote. Queries over the same feed share
-one run of both jobs for as long as the feed's files stay as they are.
+one run for as long as the feed's files and the run's own stay as they are.
 """
 
 from __future__ import annotations
@@ -21,22 +21,24 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.functions.codec import decode_payload
 from eventide.operators import events
-from eventide.operators.changelog import current_values, late_rows
-from eventide.operators.summaries import WINDOW, exact_sum, order_summary
+from eventide.operators.changelog import current_values, late_by_delay, late_rows
+from eventide.operators.summaries import WINDOW, conform, exact_sum, order_summary
 from eventide.plans import common
 from eventide.schemas import BROKER_RECORD
-from eventide.session import new_run_dir, shared_state_dir
-from eventide.sources.feeds import stream_table
-from eventide.sources.replay import STEP_COLUMN, FeedReplay, run_steps
-from eventide.streaming.jobs import ACTIVITY, ORDERS, JobSpec, start_job
-from eventide.streaming.sinks import SummaryAppender, preview
-
-FEEDS = {"orders": common.order_feed, "activity": common.activity_feed}
-FEED_TABLES = {"orders": "order_feed", "activity": "activity_feed"}
+from eventide.session import new_run_dir, shared_state_dir, subfolders
+from eventide.sources.feeds import read_table, stream_table
+from eventide.sources.replay import HOUR_US, STEP_COLUMN, FeedReplay, run_steps
+from eventide.streaming.jobs import JOBS, JobSpec, start_job
+from eventide.streaming.late import LateRowWriter, in_turn
+from eventide.streaming.publish import OUTLETS, start_publishing
+from eventide.streaming.sinks import BATCH_FOLDER, SummaryAppender, preview
+
+FEED_TABLES = {"orders": "order_feed", "activity": "activity_feed", "views": "view_feed",
+               "visits": "activity_feed"}
+#: The jobs that run in one application; the others run alone.
+TOGETHER = ("orders", "activity")
 LABEL = "spark_batch"
 RESUME_AT = "2026-03-15T12:00:00Z"
-#: Parts of a replay's state. Every step pays for each part; feeds with many open keys need more.
-STATE_PARTITIONS = 2
 
 
 def _delay_us(delay: str) -> int:
@@ -53,41 +55,65 @@ class LiveRun:
     replay: FeedReplay
     sink: str
     checkpoint: str
-    size: str = WINDOW
+    size: str = ""
     watermark: str = ""
+    #: Batches that wrote rows, and those that wrote a table of late rows.
+    written: list[int] = field(default_factory=list)
     batch_steps: dict[int, int] = field(default_factory=dict)
     progress: list[dict] = field(default_factory=list)
 
+    def __post_init__(self):
+        self.size = self.size or self.spec.size
+        self.watermark = self.watermark or self.spec.watermark
+
+    @property
+    def late(self) -> str:
+        """Folder of the rows that the job dropped."""
+        return f"{self.replay.root}/late"
+
+    def writer(self) -> Callable[[DataFrame, int], None]:
+        """Appends summary and late rows of each batch, and remembers which batches wrote."""
+        appender = SummaryAppender(self.spec.schema, target=self.sink, label_column=LABEL)
+        late = LateRowWriter(self.spec, self.checkpoint, self.late,
+                             lambda start, end: self.replay.visible(), self.size)
+
+        def note(batch: DataFrame, batch_id: int) -> None:
+            self.written = sorted({*self.written, *(b for b, _ in appender.written)})
+        return in_turn(appender, note) if self.spec.output_mode == "append" else in_turn(appender, note, late)
+
+    def intact(self, spark: SparkSession) -> bool:
+        """Whether everything the run wrote is still there: shared folders may be emptied between jobs."""
+        if self.replay.steps and not subfolders(spark, self.replay.root):
+            return False
+        found = set(subfolders(spark, self.sink))
+        return all(f"{BATCH_FOLDER}={b}" in found for b in self.written)
+
     def starter(self, writer: Callable[[DataFrame, int], None], state_partitions: int | None):
         def start(source: DataFrame):
             return start_job(self.spec, source, writer, self.checkpoint, size=self.size,
-                             watermark=self.watermark, available_now=True,
-                             state_partitions=state_partitions)
+                             watermark=self.watermark, state_partitions=state_partitions)
         return start
 
     def record(self, index: int, query) -> None:
         for p in query.recentProgress:
-            self.progress.append(p)
-            if p["numInputRows"] > 0:
+            if p["numInputRows"] > 0 and p["batchId"] not in self.batch_steps:
+                self.progress.append(p)
                 self.batch_steps[p["batchId"]] = index
 
 
-def prepare(spark: SparkSession, data_dir: str, job: str, size: str = WINDOW,
+def prepare(spark: SparkSession, data_dir: str, job: str, size: str | None = None,
             watermark: str | None = None) -> LiveRun:
-    spec = {"orders": ORDERS, "activity": ACTIVITY}[job]
     root = new_run_dir(spark, f"live-{job}")
-    replay = FeedReplay(spark, FEEDS[job](spark, data_dir), root)
-    return LiveRun(spec, replay, f"{root}/summary", f"{root}/checkpoint", size,
-                   watermark or spec.watermark)
+    replay = FeedReplay(spark, read_table(spark, data_dir, FEED_TABLES[job]), root)
+    return LiveRun(JOBS[job], replay, f"{root}/summary", f"{root}/checkpoint", size or "", watermark or "")
 
 
 def replay_job(spark: SparkSession, run: LiveRun,
                writer: Callable[[DataFrame, int], None] | None = None,
                start: int = 0, stop: int | None = None,
-               state_partitions: int | None = STATE_PARTITIONS) -> LiveRun:
+               state_partitions: int | None = None) -> LiveRun:
     """Feed steps ``start..stop-1`` of the run's replay through its live job."""
-    writer = writer or SummaryAppender(run.spec.schema, target=run.sink, label_column=LABEL)
-    run_steps([(run.replay, run.starter(writer, state_partitions))], start=start, stop=stop,
+    run_steps([(run.replay, run.starter(writer or run.writer(), state_partitions))], start=start, stop=stop,
               on_step=lambda i, qs: run.record(i, qs[0]))
     return run
 
@@ -105,20 +131,19 @@ def _run_key(spark: SparkSession, data_dir: str, job: str) -> tuple:
 
 
 def live_run(spark: SparkSession, data_dir: str, job: str) -> LiveRun:
-    """The full replay of ``job`` over ``data_dir``, made anew when the feed's files change.
+    """The full replay of ``job`` over ``data_dir``.
 
-    Both live jobs are replayed together when either is needed, as they run in
+    It is made anew when the feed's files change or when what the run wrote is gone. The order and
+    activity jobs are replayed together when either is needed, as they run in
     production; the other job's run is kept for later reads.
     """
-    keys = {name: _run_key(spark, data_dir, name) for name in FEEDS}
-
-    def key(name):
-        return keys[name]
-    if key(job) not in _RUNS:
-        missing = [name for name in FEEDS if key(name) not in _RUNS]
+    names = TOGETHER if job in TOGETHER else (job,)
+    keys = {name: (name, *_run_key(spark, data_dir, name)) for name in names}
+    missing = [name for name in names if keys[name] not in _RUNS or not _RUNS[keys[name]].intact(spark)]
+    if job in missing:
         for run in run_live_jobs(spark, [prepare(spark, data_dir, name) for name in missing]):
-            _RUNS[key(run.spec.name)] = run
-    return _RUNS[key(job)]
+            _RUNS[keys[run.spec.name]] = run
+    return _RUNS[keys[job]]
 
 
 def changelog_of(spark: SparkSession, run: LiveRun) -> DataFrame:
@@ -126,13 +151,10 @@ def changelog_of(spark: SparkSession, run: LiveRun) -> DataFrame:
     mapping = spark.createDataFrame(sorted(run.batch_steps.items()),
                                     f"{LABEL} long, batch_id long")
     schema = run.spec.schema
-    try:
-        rows = spark.read.parquet(run.sink)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
+    if not run.written:
         return spark.createDataFrame([], "batch_id long, " + schema.simpleString()[7:-1])
-    rows = rows.join(F.broadcast(mapping), LABEL)
+    # A folder that is gone since raises here: a lost changelog isn't an empty one.
+    rows = spark.read.parquet(run.sink).join(F.broadcast(mapping), LABEL)
     return rows.select("batch_id", *[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -209,6 +231,38 @@ def activity_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def view_summary_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live product-view job over the recorded view feed: final count per window, category, device."""
+    return _current(spark, live_run(spark, data_dir, "views"))
+
+
+def live_visit_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live visit job over the recorded activity feed: every visit that has ended, written once."""
+    run = live_run(spark, data_dir, "visits")
+    if not run.written:
+        return spark.createDataFrame([], run.spec.schema)
+    return conform(spark.read.parquet(run.sink), run.spec.schema)
+
+
+def late_table(spark: SparkSession, run: LiveRun) -> DataFrame:
+    """The rows that the job's run wrote to its side table: ``timestamp, record_time, window_end, watermark``."""
+    columns = ["timestamp", "record_time", "window_end", "watermark"]
+    if not subfolders(spark, run.late):
+        return spark.createDataFrame([], ", ".join(f"{c} timestamp" for c in columns))
+    return spark.read.parquet(run.late).select(*columns)
+
+
+def late_rows_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each live job dropped, by how long after the event they arrived."""
+    parts = []
+    for job in ("orders", "activity", "views"):
+        run = live_run(spark, data_dir, job)
+        # Only the totals are needed: one number for each job.
+        total = run.spec.decode(read_table(spark, data_dir, FEED_TABLES[job])).count()
+        parts.append(late_by_delay(late_table(spark, run), total).select(F.lit(job).alias("job"), "*"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def summary_batch_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five rows of the live order job's first micro-batch, as shown to operators."""
     log = changelog_of(spark, live_run(spark, data_dir, "orders"))
@@ -260,19 +314,15 @@ def activity_stream_resume(spark: SparkSession, data_dir: str,
 
 
 def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
-                  state_partitions: int | None = STATE_PARTITIONS) -> list[LiveRun]:
+                  state_partitions: int | None = None) -> list[LiveRun]:
     """Run several live jobs in this application, step by step, until their feeds end.
 
     If one job fails, all are stopped and the error is raised.
     """
-    pairs = [(run.replay, run.starter(SummaryAppender(run.spec.schema, target=run.sink,
-                                                      label_column=LABEL),
-                                      state_partitions))
-             for run in runs]
+    pairs = [(run.replay, run.starter(run.writer(), state_partitions)) for run in runs]
 
     def on_step(i: int, queries) -> None:
-        active = [run for run in runs if i < len(run.replay.steps)]
-        for run, query in zip(active, queries):
+        for run, query in zip(runs, queries, strict=True):
             run.record(i, query)
 
     run_steps(pairs, on_step=on_step)
@@ -282,15 +332,15 @@ def run_live_jobs(spark: SparkSession, runs: list[LiveRun],
 def live_jobs_entry(spark: SparkSession, data_dir: str, sink: str | None = None,
                     checkpoint: str | None = None, size: str = WINDOW,
                     watermarks: dict[str, str] | None = None,
-                    state_partitions: int | None = STATE_PARTITIONS) -> DataFrame:
+                    state_partitions: int | None = None) -> DataFrame:
     """Both live jobs in one bounded run; per job, rows appended, current keys and late rows.
 
     ``sink`` and ``checkpoint`` are folders that get one subfolder per job (by default new ones in
     the shared state folder); ``watermarks`` gives delays by job name.
     """
     runs = []
-    keys = {job: _run_key(spark, data_dir, job) for job in FEEDS}
-    for job in FEEDS:
+    keys = {job: (job, *_run_key(spark, data_dir, job)) for job in TOGETHER}
+    for job in TOGETHER:
         run = prepare(spark, data_dir, job, size, (watermarks or {}).get(job))
         run.sink = f"{sink}/{job}" if sink else run.sink
         run.checkpoint = f"{checkpoint}/{job}" if checkpoint else run.checkpoint
@@ -308,6 +358,24 @@ def live_jobs_entry(spark: SparkSession, data_dir: str, sink: str | None = None,
                                          "late_rows long")
 
 
+def live_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three feeds published continuously by one application that stops midway and resumes; the messages sent."""
+    root = new_run_dir(spark, "publish")
+    feeds = ("order_feed", "activity_feed", "view_feed")
+    # A day of records at a time.
+    replays = [FeedReplay(spark, read_table(spark, data_dir, feed), f"{root}/{feed}", step_us=24 * HOUR_US) for feed in feeds]
+
+    def starter(outlet):
+        return lambda records: start_publishing(records, outlet, f"{root}/checkpoint/{outlet.topic}", folder=f"{root}/sent/{outlet.topic}")
+    pairs = [(replay, starter(outlet)) for replay, outlet in zip(replays, OUTLETS, strict=True)]
+    days = max(len(replay.steps) for replay in replays)
+    run_steps(pairs, stop=days // 2)
+    run_steps(pairs, start=days // 2)
+    sent = [spark.read.schema("topic string, source_partition int, source_offset long, value binary").parquet(f"{root}/sent/{outlet.topic}")
+            for outlet in OUTLETS]
+    return sent[0].union(sent[1]).union(sent[2]).withColumn("value", F.col("value").cast("string"))
+
+
 def _archive(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
     from eventide.streaming.archive import start_archive
     root = new_run_dir(spark, f"{table}-archive")
@@ -360,6 +428,12 @@ def _stepped_sql(feed: str, events: str, delay_minutes: int) -> str:
 _ORDER_STEPS = _stepped_sql("order_feed", "orders_t", 10)
 _ACTIVITY_STEPS = _stepped_sql("activity_feed", "activity_t", 2)
 
+_VIEW_STEPS = _stepped_sql("view_feed", "views_t", 10)
+
+VIEW_SUMMARY_LIVE_SQL = f"""WITH {_VIEW_STEPS}
+SELECT w AS window_start, w + INTERVAL 5 MINUTE AS window_end, category, device, count(*) AS views
+FROM kept GROUP BY 1, 2, 3, 4"""
+
 _ORDER_CHANGELOG = """per AS (SELECT step, w, category, payment_method,
                    sum(CAST(amount AS DECIMAL(38, 6))) AS rev, count(*) AS n
             FROM kept GROUP BY 1, 2, 3, 4),
@@ -444,6 +518,23 @@ def _prefixed(sql: str, prefix: str) -> str:
     return sql
 
 
+_BAND = """CASE WHEN d < 0 THEN 'negative' WHEN d < 10000000 THEN 'under_10s' WHEN d < 120000000 THEN '10s_to_2m'
+     WHEN d < 600000000 THEN '2m_to_10m' WHEN d < 3600000000 THEN '10m_to_1h' WHEN d < 21600000000 THEN '1h_to_6h' ELSE '6h_or_more' END"""
+
+
+def _late_by_delay_sql(job: str, prefix: str, events: str) -> str:
+    return f"""SELECT '{job}' AS job, {_BAND} AS band, count(*) AS late_rows,
+       count(*) / (SELECT count(*) FROM {events}) AS lost_share, CAST(floor(max(over) / 1000000) AS BIGINT) AS max_overdue_seconds
+FROM (SELECT epoch_us(record_time) - epoch_us("timestamp") AS d, epoch_us(wm) - epoch_us(w) - 300000000 AS over FROM {prefix}late)
+GROUP BY 2"""
+
+
+LATE_ROWS_BY_DELAY_SQL = (
+    "WITH " + ", ".join(_prefixed(steps, prefix) for steps, prefix in
+                        ((_ORDER_STEPS, "o_"), (_ACTIVITY_STEPS, "a_"), (_VIEW_STEPS, "v_"))) + " "
+    + " UNION ALL ".join(_late_by_delay_sql(*args) for args in
+                         (("orders", "o_", "orders_t"), ("activity", "a_", "activity_t"), ("views", "v_", "views_t"))))
+
 LIVE_JOBS_ENTRY_SQL = (
     "WITH " + _prefixed(_ORDER_STEPS + ", " + _ORDER_CHANGELOG, "o_") + ", "
     + _prefixed(_ACTIVITY_STEPS + ", " + _ACTIVITY_CHANGELOG, "a_") + """

@@ -35,9 +35,17 @@ ACTIVITY_SUMMARY = _struct(("window_start", _TS), ("window_end", _TS), ("user_id
                            ("session_start", _TS), ("session_end", _TS),
                            ("session_duration_seconds", _L))
 
-# Grouping keys of the two summaries (window_start stands for the window).
+VIEW_SUMMARY = _struct(("window_start", _TS), ("window_end", _TS), ("category", _S),
+                       ("device", _S), ("views", _L))
+
+VISIT = _struct(("session_id", _S), ("user_id", _S), ("first_event", _TS), ("last_event", _TS),
+                ("duration_seconds", _L), ("events", _L), ("reached_checkout", T.BooleanType()),
+                ("logged_out", T.BooleanType()))
+
+# Grouping keys of the summaries (window_start stands for the window).
 ORDER_SUMMARY_KEYS = ("window_start", "category", "payment_method")
 ACTIVITY_SUMMARY_KEYS = ("window_start", "user_id", "device", "location")
+VIEW_SUMMARY_KEYS = ("window_start", "category", "device")
 
 # Canonical value domains the producers send.
 CATEGORIES = ("Electronics", "Clothing", "Groceries", "Books", "Beauty")

@@ -89,3 +89,13 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
         return []
     found = [f.getPath() for f in files.listStatus(folder) if f.isDirectory()]
     return [p.getName() for p in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))]
+
+
+def small_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file on any store that Spark reaches, without a Spark job."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

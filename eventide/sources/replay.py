@@ -1,13 +1,11 @@
-"""Replay a recorded broker feed through a streaming query, step by step.
+"""Replay a recorded broker feed through streaming queries, step by step.
 
 A recorded topic (for example a Kafka dump in Parquet) is staged once,
-partitioned by record-time step (a UTC clock hour by default). The query's
-file source then sees a growing set of step folders: before step ``i`` runs,
-steps ``0..i`` are visible, and the query runs with an available-now trigger.
-Each step therefore becomes exactly one micro-batch, in record-time order,
-and state, offsets and watermark carry over through the checkpoint exactly
-as they do when a live job restarts. Staging reads the feed once; no step is
-copied.
+partitioned by record-time step (a UTC clock hour by default). A query watches
+one folder; each step's files are moved into it, become exactly one micro-batch,
+and are moved back. So the query keeps running from step to step as a live job
+does, lists only the step at hand, and a later query can resume from its checkpoint.
+Staging reads the feed once; no step is copied.
 """
 
 from __future__ import annotations
@@ -35,7 +33,7 @@ class FeedReplay:
     def __init__(self, spark: SparkSession, feed: DataFrame, root: str,
                  step_us: int = HOUR_US):
         self.spark, self.root, self.step_us = spark, root.rstrip("/"), step_us
-        self.staged = f"{self.root}/staged"
+        self.staged, self.shown = f"{self.root}/staged", f"{self.root}/shown"
         staged = feed.select(*[f.name for f in BROKER_RECORD.fields]).withColumn(
             STEP_COLUMN, record_step("timestamp", step_us))
         # Rows of a step go to few files: busy steps are split, small ones joined.
@@ -52,11 +50,28 @@ class FeedReplay:
         """Number of steps that start before ``instant_us``."""
         return sum(1 for s in self.steps if s * self.step_us < instant_us)
 
-    def stream(self, upto: int) -> DataFrame:
-        """Streaming broker records of steps ``0..upto``."""
-        visible = ",".join(str(s) for s in self.steps[:upto + 1])
-        return (self.spark.readStream.schema(BROKER_RECORD)
-                .parquet(f"{self.staged}/{STEP_COLUMN}={{{visible}}}"))
+    def _move(self, index: int, source: str, target: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        name = f"{STEP_COLUMN}={self.steps[index]}"
+        files = path(source).getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(path(target))
+        if files.exists(path(f"{source}/{name}")) and not files.rename(path(f"{source}/{name}"), path(f"{target}/{name}")):
+            raise OSError(f"could not move step {name} from {source} to {target}")
+
+    def show(self, index: int) -> None:
+        """Let the watching query see step ``index``; needs a store that renames folders at once."""
+        self._move(index, self.staged, self.shown)
+
+    def hide(self, index: int) -> None:
+        self._move(index, self.shown, self.staged)
+
+    def stream(self) -> DataFrame:
+        """Streaming broker records of the steps as they are shown."""
+        return self.spark.readStream.schema(BROKER_RECORD).parquet(f"{self.shown}/*")
+
+    def visible(self) -> DataFrame:
+        """The step being shown, as a batch table."""
+        return self.spark.read.schema(BROKER_RECORD).parquet(f"{self.shown}/*")
 
     def step_table(self) -> DataFrame:
         """The staged feed as a batch table with its step index (0 = first non-empty step)."""
@@ -70,23 +85,26 @@ def run_steps(replays: list[tuple[FeedReplay, Callable[[DataFrame], StreamingQue
               on_step: Callable[[int, list[StreamingQuery]], None] | None = None) -> None:
     """Run one or more queries through steps ``start..stop-1``, together.
 
-    Each callable starts its query (with an available-now trigger) over the
-    given source. All queries of a step run at the same time; if one fails,
-    the others are stopped and the error is raised.
+    Each callable starts its query over the given source. The queries run at the same time and
+    all finish a step before the next is shown. If one fails, all are stopped and the error is
+    raised; the step at hand then stays in view, so that a restarted query finds its files again.
     """
     last = max(len(r.steps) for r, _ in replays) if stop is None else stop
-    for i in range(start, last):
-        queries: list[StreamingQuery] = []
-        try:
-            for replay, starter in replays:
-                if i < len(replay.steps):
-                    queries.append(starter(replay.stream(i)))
-            for q in queries:
-                q.awaitTermination()
-        except Exception:
+    queries: list[StreamingQuery] = []
+    try:
+        for i in range(start, last):
+            moving = [r for r, _ in replays if i < len(r.steps)]
+            for replay in moving:
+                replay.show(i)
+            if not queries:
+                for replay, starter in replays:
+                    queries.append(starter(replay.stream()))
             for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise
-        if on_step:
-            on_step(i, queries)
+                q.processAllAvailable()
+            for replay in moving:
+                replay.hide(i)
+            if on_step:
+                on_step(i, queries)
+    finally:
+        for q in queries:
+            q.stop()

@@ -1,8 +1,9 @@
-"""The two live jobs: order revenue and user activity per event-time window.
+"""The live jobs: order revenue, user activity and product views per window, and ended visits.
 
-Each job decodes broker records, applies a watermark, aggregates per 5-minute
+Each summary job decodes broker records, applies a watermark, aggregates per 5-minute
 window in update mode and hands every micro-batch (the cumulative values of
-the groups it touched) to a batch writer. Offsets, watermark and state live in
+the groups it touched) to a batch writer. The visit job follows visits across window
+edges and hands over each one once, when it has ended. Offsets, watermark and state live in
 the checkpoint, so a restarted job resumes where it stopped.
 """
 
@@ -32,6 +33,9 @@ class JobSpec:
     watermark: str
     id_column: str
     event_schema: object
+    size: str = summaries.WINDOW
+    #: "update" hands over changed groups, "append" only finished ones.
+    output_mode: str = "update"
 
 
 ORDERS = JobSpec("orders", events.orders, summaries.order_summary, schemas.ORDER_SUMMARY,
@@ -40,33 +44,40 @@ ORDERS = JobSpec("orders", events.orders, summaries.order_summary, schemas.ORDER
 ACTIVITY = JobSpec("activity", events.activity, summaries.activity_summary,
                    schemas.ACTIVITY_SUMMARY, schemas.ACTIVITY_SUMMARY_KEYS, "event_count",
                    summaries.ACTIVITY_WATERMARK, "event_id", schemas.ACTIVITY)
-JOBS = {"orders": ORDERS, "activity": ACTIVITY}
+VIEWS = JobSpec("views", events.views, summaries.view_counts, schemas.VIEW_SUMMARY,
+                schemas.VIEW_SUMMARY_KEYS, "views", summaries.VIEW_WATERMARK, "view_id",
+                schemas.PRODUCT_VIEW)
+VISITS = JobSpec("visits", events.decode_activity, summaries.ended_visits, schemas.VISIT,
+                 ("session_id", "first_event"), "events", summaries.ACTIVITY_WATERMARK,
+                 "event_id", schemas.ACTIVITY, size=summaries.VISIT_GAP, output_mode="append")
+JOBS = {spec.name: spec for spec in (ORDERS, ACTIVITY, VIEWS, VISITS)}
 
 
-def live_summary(spec: JobSpec, records: DataFrame, size: str = summaries.WINDOW,
+def live_summary(spec: JobSpec, records: DataFrame, size: str | None = None,
                  watermark: str | None = None) -> DataFrame:
     """The job's streaming aggregate over a stream of broker records."""
-    return spec.summarize(spec.decode(records), size=size, watermark=watermark or spec.watermark)
+    return spec.summarize(spec.decode(records), size=size or spec.size,
+                          watermark=watermark or spec.watermark)
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int | None):
-    # The state of a streaming aggregate is split into as many parts as the
-    # session's shuffle partitions when the query first starts; the
-    # checkpoint fixes the number afterwards.
-    if not n:
-        yield
-        return
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+def _settings(spark: SparkSession, values: dict[str, str | None]):
+    """Session settings that a query takes over when it starts; null ones stay as they are."""
+    old = {key: spark.conf.get(key, None) for key, value in values.items() if value is not None}
+    for key in old:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for key, value in old.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def start_job(spec: JobSpec, records: DataFrame, writer: Callable[[DataFrame, int], None],
-              checkpoint: str, size: str = summaries.WINDOW, watermark: str | None = None,
+              checkpoint: str, size: str | None = None, watermark: str | None = None,
               available_now: bool = False, processing_time: str | None = None,
               query_name: str | None = None, state_partitions: int | None = None
               ) -> StreamingQuery:
@@ -75,10 +86,11 @@ def start_job(spec: JobSpec, records: DataFrame, writer: Callable[[DataFrame, in
     ``checkpoint`` is required and must be on storage that outlives the
     application. ``available_now`` makes a bounded run that stops once the
     data present at start is processed; otherwise micro-batches run back to
-    back (or every ``processing_time``).
+    back (or every ``processing_time``). State is split into ``state_partitions`` parts, by
+    default as many as the session has shuffle partitions; the checkpoint keeps the number.
     """
     agg = live_summary(spec, records, size, watermark)
-    out = (agg.writeStream.outputMode("update").foreachBatch(writer)
+    out = (agg.writeStream.outputMode(spec.output_mode).foreachBatch(writer)
            .option("checkpointLocation", checkpoint))
     if query_name:
         out = out.queryName(query_name)
@@ -86,7 +98,8 @@ def start_job(spec: JobSpec, records: DataFrame, writer: Callable[[DataFrame, in
         out = out.trigger(availableNow=True)
     elif processing_time:
         out = out.trigger(processingTime=processing_time)
-    with _shuffle_partitions(records.sparkSession, state_partitions):
+    with _settings(records.sparkSession, {
+            "spark.sql.shuffle.partitions": str(state_partitions) if state_partitions else None}):
         return out.start()
 
 

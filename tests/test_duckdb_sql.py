@@ -3,10 +3,10 @@
 import pytest
 from compare import diff, duck
 
-from eventide.plans import feeds, revenue, summaries, views, visits
+from eventide.plans import daily, feeds, orders, revenue, summaries, views, visits
 from eventide.plans.duckdb_sql import duckdb_queries
 
-MODULES = (feeds, summaries, revenue, visits, views)
+MODULES = (feeds, summaries, revenue, visits, views, orders, daily)
 BATCH = {name: getattr(m, name) for m in MODULES for name in dir(m)
          if name in duckdb_queries()}
 
