@@ -8,6 +8,8 @@ source when its connector is on the classpath.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Recorded table of each topic.
@@ -41,6 +43,21 @@ def read_topic(spark: SparkSession, servers: str, topic: str,
     return reader.load()
 
 
+def read_topic_range(spark: SparkSession, servers: str, topic: str, start: str, end: str,
+                     options: dict[str, str] | None = None) -> DataFrame:
+    """The records of a topic between two stream offsets (JSON, as a streaming query notes them).
+
+    A partition that ``start`` doesn't know yet is read from its beginning.
+    """
+    first, last = json.loads(start)[topic], json.loads(end)[topic]
+    first = {partition: first.get(partition, -2) for partition in last}
+    reader = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+              .option("startingOffsets", json.dumps({topic: first})).option("endingOffsets", json.dumps({topic: last})))
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    return reader.load()
+
+
 def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table read as a file stream.
 

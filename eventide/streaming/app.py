@@ -1,4 +1,4 @@
-"""Command-line entry: run the live order and activity jobs in one application.
+"""Command-line entry: run the live jobs in one application.
 
     spark-submit -m eventide.streaming.app --servers broker:9092 \
         --checkpoint hdfs:///shared/eventide/live --sink-jdbc-url jdbc:postgresql://db/shop \
@@ -7,7 +7,9 @@
 Connection settings and checkpoint paths are arguments (the password is read
 from the named environment variable). Without ``--bounded`` the jobs run
 until stopped; with it each stops after the data present at start. If one
-job fails, both are stopped and the run fails.
+job fails, all are stopped and the run fails. ``--jobs`` picks them: the order and activity
+summaries by default, also ``views`` and ``visits``. ``--late-folder`` keeps the rows that the
+summaries drop as late.
 """
 
 from __future__ import annotations
@@ -16,26 +18,30 @@ import argparse
 import os
 
 from eventide.session import build_session
-from eventide.sources.feeds import read_topic
-from eventide.streaming.jobs import ACTIVITY, ORDERS, run_together, start_job
+from eventide.sources.feeds import read_topic, read_topic_range
+from eventide.streaming.jobs import ACTIVITY, JOBS, ORDERS, run_together, start_job
+from eventide.streaming.late import LateRowWriter, in_turn
 from eventide.streaming.sinks import SummaryAppender
 
-TABLES = {"orders": "realtime_order_summary", "activity": "user_activity_summary"}
-TOPICS = {"orders": "orders", "activity": "userActivity"}
+TABLES = {"orders": "realtime_order_summary", "activity": "user_activity_summary",
+          "views": "product_view_summary", "visits": "user_visits"}
 
 
 def parse_args(argv=None):
     p = argparse.ArgumentParser(description=__doc__.split("\n")[0])
     p.add_argument("--servers", required=True, help="Kafka bootstrap servers")
     p.add_argument("--checkpoint", required=True, help="shared folder for job checkpoints")
-    p.add_argument("--orders-topic", default=TOPICS["orders"])
-    p.add_argument("--activity-topic", default=TOPICS["activity"])
+    p.add_argument("--jobs", nargs="+", choices=sorted(JOBS), default=["orders", "activity"])
+    p.add_argument("--orders-topic", default="orders")
+    p.add_argument("--activity-topic", default="userActivity")
+    p.add_argument("--views-topic", default="productViews")
     p.add_argument("--starting-offsets", default="latest")
     p.add_argument("--max-offsets-per-trigger", type=int)
-    p.add_argument("--window", default="5 minutes")
+    p.add_argument("--window", default="5 minutes", help="window of the summaries")
     p.add_argument("--orders-watermark", default=ORDERS.watermark)
     p.add_argument("--activity-watermark", default=ACTIVITY.watermark)
     p.add_argument("--sink-folder", help="Parquet folder holding one table per job")
+    p.add_argument("--late-folder", help="Parquet folder for the rows each summary drops as late")
     p.add_argument("--sink-jdbc-url")
     p.add_argument("--sink-user")
     p.add_argument("--sink-password-env", help="environment variable holding the password")
@@ -50,7 +56,7 @@ def parse_args(argv=None):
     return p.parse_args(argv)
 
 
-PREVIEW_ROWS = {"orders": 5, "activity": 20}
+PREVIEW_ROWS = {"orders": 5, "activity": 20, "views": 20, "visits": 20}
 
 
 def preview_rows(args, job: str) -> int:
@@ -77,21 +83,29 @@ def writer_for(args, job: str, schema) -> SummaryAppender:
 def main(argv=None) -> None:
     args = parse_args(argv)
     spark = build_session("eventide-live", rocksdb_state=args.rocksdb_state)
-    jobs = [(ORDERS, args.orders_topic, args.orders_watermark),
-            (ACTIVITY, args.activity_topic, args.activity_watermark)]
+    topics = {"orders": args.orders_topic, "activity": args.activity_topic,
+              "views": args.views_topic, "visits": args.activity_topic}
+    watermarks = {"orders": args.orders_watermark, "activity": args.activity_watermark}
+
+    def starter(name):
+        spec, topic = JOBS[name], topics[name]
+        checkpoint = f"{args.checkpoint.rstrip('/')}/{name}"
+        size = args.window if spec.output_mode == "update" else None
+        writer = writer_for(args, name, spec.schema)
+        if args.late_folder and spec.output_mode == "update":
+            writer = in_turn(writer, LateRowWriter(
+                spec, checkpoint, f"{args.late_folder.rstrip('/')}/{name}",
+                lambda start, end: read_topic_range(spark, args.servers, topic, start, end), size))
 
-    def starter(spec, topic, watermark):
         def start():
             records = read_topic(spark, args.servers, topic, args.starting_offsets,
                                  args.max_offsets_per_trigger)
-            return start_job(spec, records, writer_for(args, spec.name, spec.schema),
-                             f"{args.checkpoint.rstrip('/')}/{spec.name}", size=args.window,
-                             watermark=watermark, available_now=args.bounded,
-                             query_name=f"live_{spec.name}",
+            return start_job(spec, records, writer, checkpoint, size=size, watermark=watermarks.get(name),
+                             available_now=args.bounded, query_name=f"live_{name}",
                              state_partitions=args.state_partitions)
         return start
 
-    run_together(spark, [starter(*job) for job in jobs])
+    run_together(spark, [starter(name) for name in args.jobs])
 
 
 if __name__ == "__main__":
