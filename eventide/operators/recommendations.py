@@ -46,7 +46,23 @@ class PreferenceModel:
         return self.buyers
 
 
-def fit_preferences(held: DataFrame, products: DataFrame, damping: float = 100.0) -> PreferenceModel:
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """Inverse of a symmetric positive definite matrix by sweeping its rows.
+
+    Plain array operations: the threads of the linear algebra library can lock up in a process that
+    has started a JVM.
+    """
+    a = matrix.copy()
+    for k in range(len(a)):
+        pivot, column = a[k, k], a[:, k].copy()
+        row = a[k] / pivot
+        a -= column[:, None] * row
+        a[k], a[:, k] = row, -column / pivot
+        a[k, k] = 1 / pivot
+    return a
+
+
+def fit_preferences(held: DataFrame, products: DataFrame, damping: float = 3000.0) -> PreferenceModel:
     """Learn from the baskets of all buyers; ``damping`` holds back weights that few buyers support."""
     catalog = sorted(row[0] for row in products.select("product_id").distinct().limit(MOST_PRODUCTS + 1).collect())
     if len(catalog) > MOST_PRODUCTS:
@@ -55,7 +71,7 @@ def fit_preferences(held: DataFrame, products: DataFrame, damping: float = 100.0
              .groupBy("a", "b").count().toPandas())
     shared = np.zeros((len(catalog), len(catalog)))
     shared[np.searchsorted(catalog, pairs["a"]), np.searchsorted(catalog, pairs["b"])] = pairs["count"]
-    inverse = np.linalg.inv(shared + damping * np.eye(len(catalog)))
+    inverse = inverted(shared + damping * np.eye(len(catalog)))
     weights = -inverse / np.diag(inverse)
     np.fill_diagonal(weights, 0)
     return PreferenceModel(catalog, weights, np.diag(shared).copy())
