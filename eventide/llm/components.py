@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
 
 
+#: Parts that the edges of one id are spread over.
+PARTS = 64
+
+
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest ``v`` of each ``u``.
+
+    A hub's edges are joined in parts, so none of the tasks gets them all.
+    """
+    spread = edges.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(PARTS)))
+    least = (spread.groupBy("u", "part").agg(F.min("v").alias("m"))
+             .withColumn("m", F.min("m").over(Window.partitionBy("u"))))
+    return spread.join(least, ["u", "part"]).drop("part")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked id with the smallest id it can reach.
 
     ``links`` has bigint columns ``a`` and ``b`` in any order, repeats allowed. Returns
-    ``id, component_id`` for ids with a link to another id. Every round points each id to the
+    ``id, component_id`` for all of these ids but the smallest ones themselves. Every round points each id to the
     smallest id among its neighbours and itself, in the manner of alternating star contraction:
     the number of rounds grows with the logarithm of a component's size, and a hub's edges are
-    combined before they are shuffled, so no task holds a whole component. Each round is
+    spread over several tasks. Each round is
     written to the shared folder, so the loss of an executor repeats one round at most.
     """
     edges = (links.where("a <> b")
@@ -25,14 +40,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # Large star: the larger neighbours of each id move to the smallest one around it.
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = (both.where("v > u").join(least, "u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        edges = (_with_least(both).where("v > u")
+                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
         # Small star: the smaller neighbours of each id, and the id itself, move to the smallest.
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u")
+        moved = _with_least(edges)
         edges = (moved.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-                 .union(least.select("u", F.col("m").alias("v"))).distinct())
+                 .union(moved.select("u", F.col("m").alias("v"))).distinct())
         edges = stored(edges)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:

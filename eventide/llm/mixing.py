@@ -122,10 +122,11 @@ def mix_sources(docs: DataFrame, size: str, key: str = "doc_id", shards: int = 8
     their fate. A source's taken size differs from its target by less than its smallest block left
     out. The result depends on keys, sizes and ``seed`` alone, so reruns agree.
     """
-    docs = docs.drop("source_size", "target", "copies").withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(blocks)).cast("int"))
-    size_of = F.coalesce(F.col(size), F.lit(0)).cast("long")
-    parts = stored(docs.groupBy("source", "block").agg(F.sum(size_of).alias("size")))
+    # The columns given travel as one struct, so that no name can clash.
+    docs = docs.drop("source_size", "target", "copies").select(
+        F.struct("*").alias("row"), "source", F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(blocks)).cast("int").alias("block"))
+    parts = stored(docs.groupBy("source", "block").agg(F.sum("size").alias("size")))
     targets = source_targets(parts.groupBy("source").agg(F.sum("size").alias("source_size")))
     # A source's blocks in a random order; as many full passes as fit, then the blocks that still fit.
     order = F.struct(F.xxhash64(F.lit(seed + 1), "source", "block").alias("order"), "block", "size")
@@ -163,13 +164,15 @@ def mix_sources(docs: DataFrame, size: str, key: str = "doc_id", shards: int = 8
     shard_of = F.transform(numbers, lambda d: F.size(F.filter("upto", lambda u: u <= d)))
     drawn = stored(drawn.select(F.col("source").alias("s"), F.col("part.block").alias("b"), "source_size", "target",
                                 shard_of.alias("copies")))
-    return (docs.join(drawn, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-            .drop("s", "b", "block"))
+    return (docs.select("row", "source", "block")
+            .join(drawn, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
+            .select("row.*", "source_size", "target", "copies"))
 
 
 def mixed_rows(mixed: DataFrame, key: str = "doc_id", seed: int = 0, slices: int = 64) -> DataFrame:
-    """One row for every copy, with its ``shard``, in random order within slices of each shard."""
-    return (mixed.select("*", F.posexplode("copies").alias("copy", "shard")).drop("copies")
-            .withColumn("place", F.xxhash64(F.lit(seed + 2), F.col(key), "copy"))
+    """One row for every copy, with its ``shard`` (replaced if there), in random order within slices of each shard."""
+    kept = [F.col(f"`{c}`") for c in mixed.columns if c not in ("copies", "shard")]
+    return (mixed.select(F.struct(*kept).alias("row"), F.col(key).alias("key"), F.posexplode("copies").alias("copy", "shard"))
+            .withColumn("place", F.xxhash64(F.lit(seed + 2), "key", "copy"))
             .withColumn("slice", F.pmod("place", F.lit(slices)))
-            .repartition("shard", "slice").sortWithinPartitions("shard", "slice", "place").drop("place", "slice", "copy"))
+            .repartition("shard", "slice").sortWithinPartitions("shard", "slice", "place").select("row.*", "shard"))

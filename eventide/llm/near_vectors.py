@@ -63,18 +63,23 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
             key = np.full(n, t + 1, np.uint64)
             for p in range(PARTS):
                 key = mix(key * np.uint64(2 * width + 1) + choice[p].astype(np.uint64))
-            keys[:, t, b] = key
+            # The last digits of a key name its table.
+            keys[:, t, b] = key - key % np.uint64(TABLES) + np.uint64(t)
     return keys
 
 
-def _owned(key: np.uint64, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether ``key`` is the smallest bucket key that each pair of key sets shares."""
-    least = np.full(len(a), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(BUCKETS_EACH):
-        for j in range(BUCKETS_EACH):
-            shared = np.where(a[:, :, i] == b[:, :, j], a[:, :, i], np.iinfo(np.uint64).max)
-            least = np.minimum(least, shared.min(axis=1))
-    return least == key
+def _owned(key: int, keys: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Positions of the pairs ``a, b`` that bucket ``key`` counts: it is the first one that they share.
+
+    Pairs that share a bucket of an earlier table drop out there, most of them at the first.
+    """
+    table, left = key % TABLES, np.arange(len(a))
+    for t in range(table):
+        same = keys[a[left], t][:, :, None] == keys[b[left], t][:, None]
+        left = left[~same.any(axis=(1, 2))]
+    mine, other = keys[a[left], table], keys[b[left], table]
+    shared = np.where((mine[:, :, None] == other[:, None]).any(axis=2), mine, np.iinfo(np.int64).max)
+    return left[shared.min(axis=1) == key]
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -88,19 +93,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    each = TABLES * BUCKETS_EACH
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 4096):
             part = batch.slice(start, 4096)
-            keys = bucket_keys(_unit(_matrix(part["embedding"])))
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(part["vec_id"].to_numpy(), each)),
-                                              pa.array(keys.reshape(-1).view(np.int64))], ["vec_id", "key"])
+            keys = bucket_keys(_unit(_matrix(part["embedding"]))).view(np.int64).ravel()
+            at = pa.array(np.arange(len(part) + 1) * TABLES * BUCKETS_EACH, pa.int32())
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.ListArray.from_arrays(at, pa.array(keys))],
+                                             ["vec_id", "copies", "embedding", "keys"])
 
 
 def _group_links(key: int, block: np.ndarray, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray,
-                 threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Links in one bucket, or between two of its blocks: ids, links counted here, nearest root."""
+                 keys: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Links in one bucket, or between two of its blocks: ids, links counted here, smallest id reached."""
     unit = _unit(vectors)
     near = unit @ unit.T >= threshold
     if block.min() != block.max():
@@ -110,19 +115,22 @@ def _group_links(key: int, block: np.ndarray, ids: np.ndarray, copies: np.ndarra
     if not len(linked):
         return None
     near, ids, copies = near[np.ix_(linked, linked)], ids[linked], copies[linked]
-    keys = bucket_keys(unit[linked])
-    count = np.zeros(len(ids), np.int64)
+    keys = keys[linked].reshape(len(linked), TABLES, BUCKETS_EACH)
+    count = np.zeros(len(ids))
     a, b = np.nonzero(np.triu(near))
-    for i in range(0, len(a), 20_000):
-        x, y = a[i:i + 20_000], b[i:i + 20_000]
-        own = _owned(np.int64(key).view(np.uint64), keys[x], keys[y])
-        np.add.at(count, x[own], copies[y[own]])
-        np.add.at(count, y[own], copies[x[own]])
-    root, before = ids.copy(), None
-    while before is None or (root != before).any():
-        before = root
-        root = np.minimum(root, np.where(near, root[None], np.iinfo(np.int64).max).min(axis=1))
-    return ids, count, root
+    for i in range(0, len(a), 100_000):
+        x, y = a[i:i + 100_000], b[i:i + 100_000]
+        own = _owned(int(key), keys, x, y)
+        count += np.bincount(x[own], copies[y[own]], len(ids)) + np.bincount(y[own], copies[x[own]], len(ids))
+    root = np.full(len(ids), -1, np.int64)
+    for i in np.argsort(ids):
+        if root[i] < 0:
+            reached = fresh = np.arange(len(ids)) == i
+            while fresh.any():
+                fresh = near[fresh].any(axis=0) & ~reached
+                reached = reached | fresh
+            root[reached] = ids[i]
+    return ids, count.astype(np.int64), root
 
 
 def _compare(threshold: float):
@@ -134,7 +142,8 @@ def _compare(threshold: float):
             new = np.flatnonzero(np.any([x[1:] != x[:-1] for x in at], axis=0)) + 1
             edges = [0, *new.tolist(), *([table.num_rows] if last else [])]
             columns = [at[0], *(table[c].to_numpy() for c in ("block", "vec_id", "copies")),
-                       _matrix(table["embedding"].combine_chunks())]
+                       _matrix(table["embedding"].combine_chunks()),
+                       table["keys"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)]
             found = [_group_links(columns[0][i], *(c[i:j] for c in columns[1:]), threshold)
                      for i, j in zip(edges[:-1], edges[1:], strict=True) if j - i > 1]
             return [f for f in found if f], table.slice(edges[-1])
@@ -197,7 +206,9 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
 
 
 def _class_links(classes: DataFrame, threshold: float) -> DataFrame:
-    keys = stored(classes.select("vec_id", "embedding").mapInArrow(_keys, "vec_id long, key long").distinct())
+    hashed = stored(classes.select("vec_id", "copies", "embedding").mapInArrow(
+        _with_keys, "vec_id long, copies long, embedding array<double>, keys array<long>"))
+    keys = hashed.select("vec_id", F.explode(F.array_distinct("keys")).alias("key"))
     shared = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     blocks = F.ceil(F.col("n") / BLOCK)
     members = (keys.join(shared, "key").withColumn("blocks", blocks)
@@ -205,6 +216,6 @@ def _class_links(classes: DataFrame, threshold: float) -> DataFrame:
                # A block meets itself and every other block of its bucket.
                .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                .select("key", "vec_id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    return (members.join(classes.select("vec_id", "copies", "embedding"), "vec_id")
+    return (members.join(hashed, "vec_id")
             .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
             .mapInArrow(_compare(threshold), "vec_id long, n_links long, root long"))

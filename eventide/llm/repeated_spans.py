@@ -226,8 +226,9 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     ranges = repeated_spans(docs, window).distinct().groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_list(F.struct("begin", "stop")).alias("spans"))
     others = [c for c in docs.columns if c != "text"]
-    rows = (docs.join(ranges, F.col("doc_id") == F.col("id"), "left")
-            .select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), "spans"))
+    # Other columns travel as one struct, so that no name can clash.
+    rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col("text").cast("string").alias("text"))
+            .join(ranges, F.col("row.doc_id") == F.col("id"), "left").select("row", "text", "spans"))
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
     return rows.mapInArrow(_cut, schema).select(
         *[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns], "n_words", "n_removed", "kept_sha256")

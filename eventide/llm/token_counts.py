@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 from functools import cache
 
@@ -13,6 +14,10 @@ from eventide.llm.vocabulary import PreTokenizer, byte_characters, word_table
 from eventide.llm.words import WordTable, slices, text_buffers
 
 
+#: Pre-tokens with more bytes are merged one by one, each in the order of ranks.
+LONG = 500
+
+
 class PairMerger:
     """Counts the symbols that byte-pair merging leaves of each pre-token.
 
@@ -41,6 +46,12 @@ class PairMerger:
     def symbol_counts(self, tokens: list[bytes]) -> np.ndarray:
         """Symbols left of each non-empty pre-token."""
         counts = np.array([len(t) for t in tokens], np.int64)
+        long = np.flatnonzero(counts > LONG)
+        if len(long):
+            short = np.flatnonzero(counts <= LONG)
+            counts[short] = self.symbol_counts([tokens[i] for i in short])
+            counts[long] = [self.count_long(tokens[i]) for i in long]
+            return counts
         if not len(tokens):
             return counts
         data = np.frombuffer(b"".join(tokens), np.uint8)
@@ -69,6 +80,57 @@ class PairMerger:
         return counts
 
 
+    def count_long(self, token: bytes) -> int:
+        """Symbols left of one pre-token, however long.
+
+        All places of the lowest rank merge at once. Only their neighbours change, so the places that
+        wait for each rank are kept and nothing else is looked at again.
+        """
+        data = np.frombuffer(token, np.uint8)
+        symbols, n, never = self.inner[data], len(data), len(self.keys)
+        symbols[-1] = self.last[data[-1]]
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        rank = np.append(self.ranks_of(symbols[:-1], symbols[1:]), never)
+        waiting: dict[int, list[np.ndarray]] = {}
+        heap: list[int] = []
+
+        def wait(places: np.ndarray) -> None:
+            places = places[rank[places] < never]
+            if not len(places):
+                return
+            places = places[np.argsort(rank[places], kind="stable")]
+            found, first = np.unique(rank[places], return_index=True)
+            for r, part in zip(found.tolist(), np.split(places, first[1:]), strict=True):
+                if r not in waiting:
+                    waiting[r] = []
+                    heapq.heappush(heap, r)
+                waiting[r].append(part)
+
+        wait(np.arange(n - 1))
+        left = n
+        while heap:
+            lowest = heapq.heappop(heap)
+            place = np.unique(np.concatenate(waiting.pop(lowest)))
+            place = place[rank[place] == lowest]
+            # In a run such as "aaa" the pairs overlap: every second one merges, from the left.
+            turn = np.arange(len(place))
+            run = np.append(True, after[place[:-1]] != place[1:])[:len(place)]
+            place = place[(turn - np.maximum.accumulate(np.where(run, turn, 0))) % 2 == 0]
+            if not len(place):
+                continue
+            gone = after[place]
+            symbols[place], rank[gone], after[place] = self.merged[lowest], never, after[gone]
+            inside = place[after[place] < n]
+            before[after[inside]] = inside
+            left -= len(place)
+            touched = np.unique(np.append(place, before[place]))
+            touched = touched[touched >= 0]
+            right = after[touched]
+            rank[touched] = np.where(right < n, self.ranks_of(symbols[touched], symbols[np.minimum(right, n - 1)]), never)
+            wait(touched)
+        return left
+
+
 @cache
 def _counter(vocabulary_file: str) -> WordTable:
     pre_tokenizer = PreTokenizer(vocabulary_file)

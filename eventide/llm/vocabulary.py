@@ -8,14 +8,21 @@ from collections.abc import Callable
 
 import numpy as np
 import regex
+from tokenizers import Regex, Tokenizer
+from tokenizers.pre_tokenizers import Split
 
 from eventide.llm.words import WordTable
 
+#: Latin letters, digits and signs, one word after another. Every Unicode version classes them alike.
+PLAIN = regex.compile(r"[!-~\u00a1-\u024f]+(?: [!-~\u00a1-\u024f]+)*")
+
 
 class PreTokenizer:
     """Normalizes words and splits them as the ``tokenizers`` file ``vocabulary_file`` says.
 
-    Only the form with canonical composition, lower case and a split pattern is supported.
+    Only the form with canonical composition, lower case and a split pattern is supported. Latin
+    words are split together; others one by one and by the library itself, whose tables of letters
+    and digits differ from Python's.
     """
 
     def __init__(self, vocabulary_file: str):
@@ -23,6 +30,8 @@ class PreTokenizer:
             self.spec = json.load(f)
         split = next(p for p in self.spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"] + "| ")
+        self.normalizer = Tokenizer.from_file(vocabulary_file).normalizer
+        self.splitter = Split(Regex(split["pattern"]["Regex"]), "removed", invert=True)
         self.special = {t["content"]: t["id"] for t in self.spec["added_tokens"]}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
@@ -31,10 +40,23 @@ class PreTokenizer:
         text = b" ".join(words).decode("utf-8", "replace")
         if self.cut and self.cut.search(text):
             return self._split_special(text.split(" "))
+        if text and not PLAIN.fullmatch(text):
+            return self._split_each(text.split(" "))
         found = self.pattern.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
         space = np.fromiter((t == " " for t in found), bool, len(found))
         return [t for t in found if t != " "], np.cumsum(space)[~space]
 
+    def _split_each(self, words: list[str]) -> tuple[list[str], np.ndarray]:
+        plain = [i for i, word in enumerate(words) if PLAIN.fullmatch(word)]
+        tokens, owner = self.split([words[i].encode() for i in plain]) if plain else ([], np.zeros(0, np.int64))
+        owner = np.array(plain, np.int64)[owner]
+        for i in sorted(set(range(len(words))) - set(plain)):
+            found = [token for token, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(words[i]))]
+            tokens += found
+            owner = np.append(owner, np.full(len(found), i))
+        order = np.argsort(owner, kind="stable")
+        return [tokens[i] for i in order], owner[order]
+
     def _split_special(self, words: list[str]) -> tuple[list[str], np.ndarray]:
         parts = [(i, part) for i, word in enumerate(words) for part in self.cut.split(word) if part]
         tokens, owner = [], []
