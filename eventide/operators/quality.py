@@ -6,8 +6,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from eventide.functions.codec import payload_text
+from eventide.functions.codec import decode_payload, only_object, payload_text
 from eventide.functions.timeline import hour_start
 
 BAD_PAYLOAD = ("no_payload", "malformed")
@@ -106,3 +107,26 @@ def watermark_coverage(feeds: dict[str, DataFrame], delays_minutes=(0, 2, 5, 10,
     return rows.select("feed", F.col("delay_minutes").cast("int"), "events",
                        F.col("on_time").cast("long"),
                        F.try_divide(F.col("on_time"), F.col("events")).cast("double").alias("share"))
+
+
+def json_type(value: Column) -> Column:
+    """What a variant holds, in the terms of JSON."""
+    kind = F.schema_of_variant(value)
+    return (F.when(value.isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array").otherwise("number"))
+
+
+def sent_fields(feed: DataFrame, schema: T.StructType) -> DataFrame:
+    """Which fields producers send, with which types, and how many values decoding loses.
+
+    A value is lost if it isn't null but ``schema`` lacks its field or turns it into null. Payloads
+    that are not one JSON object have no fields. A name repeated in one object counts each time.
+    """
+    rows = decode_payload(feed.withColumnRenamed("timestamp", "record_time"), schema, keep=("record_time", "value"))
+    kept = F.array_compact(F.array(*[F.when(F.col(name).isNotNull(), F.lit(name)) for name in schema.names]))
+    whole = F.get(only_object(payload_text("value"), T.MapType(T.StringType(), T.VariantType())), F.lit(0))
+    fields = (rows.select("record_time", kept.alias("kept"), F.explode(whole).alias("field", "sent"))
+              .select("record_time", "field", json_type(F.col("sent")).alias("json_type"), F.array_contains("kept", F.col("field")).alias("kept")))
+    return fields.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if((F.col("json_type") != "null") & ~F.col("kept")).alias("lost"),
+        F.min("record_time").alias("first_seen"), F.max("record_time").alias("last_seen"))

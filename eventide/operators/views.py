@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.timeline import utc_day
 from eventide.operators.ranking import bounded_broadcast, rank_within
+from eventide.operators.recommendations import baskets, purchases
 from eventide.session import materialize
 
 
@@ -74,3 +75,28 @@ def view_to_order_daily(views: DataFrame, orders: DataFrame) -> DataFrame:
                     F.col("orders").cast("long"), "viewers", "converted",
                     F.when(F.col("viewers") > 0, F.col("converted") / F.col("viewers"))
                     .cast("double").alias("conversion"))
+
+
+def also_viewed(views: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+    """For each catalog product, the ``k`` others that share most of its viewers.
+
+    Similarity is the number of common viewers over the number of viewers of either product; of
+    equally similar ones the smaller id comes first. However often somebody looks, they add one
+    basket of at most the catalog's size. Its pairs are counted in the task that reads it, so what is
+    shuffled is bounded by pairs of products, not by views.
+    """
+    held = materialize(baskets(purchases(views, products)).withColumnRenamed("bought", "viewed"))
+    viewers = held.select(F.explode("viewed").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("viewers"))
+    # The baskets are sorted, so each pair comes once, smaller id first.
+    common = (held.select(F.posexplode("viewed").alias("at", "a"), "viewed")
+              .select("a", F.explode(F.expr("slice(viewed, at + 2, size(viewed))")).alias("b"))
+              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_viewers")))
+    alike = (common.join(viewers.select(F.col("product_id").alias("a"), F.col("viewers").alias("of_a")), "a")
+             .join(viewers.select(F.col("product_id").alias("b"), F.col("viewers").alias("of_b")), "b")
+             .withColumn("similarity", F.col("common_viewers") / (F.col("of_a") + F.col("of_b") - F.col("common_viewers"))))
+    both = F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("similar_product_id")),
+                             F.struct(F.col("b").alias("product_id"), F.col("a").alias("similar_product_id"))))
+    best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "similar_product_id")
+    return (alike.select(both.alias("pair"), "common_viewers", "similarity").select("pair.*", "common_viewers", "similarity")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("product_id", "rank", "similar_product_id", "common_viewers", "similarity"))

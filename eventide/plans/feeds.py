@@ -12,7 +12,7 @@ from eventide.operators.ranking import bounded_broadcast
 from eventide.operators.views import catalog_text_ids
 from eventide.plans import common
 from eventide.session import new_run_dir
-from eventide.streaming.publish import publish_to_folder
+from eventide.streaming.publish import OUTLETS, publish_to_folder
 from eventide.streaming.sinks import write_table
 
 
@@ -155,6 +155,14 @@ def category_mismatch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("issue").isNotNull()))
 
 
+def payload_schema_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and value types that producers really send to each topic, and the values that decoding loses."""
+    feeds = (common.order_feed(spark, data_dir), common.activity_feed(spark, data_dir), common.view_feed(spark, data_dir))
+    parts = [quality.sent_fields(feed, outlet.schema).select(F.lit(outlet.topic).alias("topic"), "*")
+             for feed, outlet in zip(feeds, OUTLETS, strict=True)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def first_copies(events_df: DataFrame, id_col: str) -> DataFrame:
     """Keep one record per non-null id: earliest record time, then partition, then offset.
 
@@ -259,3 +267,19 @@ CATEGORY_MISMATCH_ORDERS_SQL = """SELECT * FROM (
               WHEN o.category IS DISTINCT FROM p.category THEN 'category_differs' END AS issue
   FROM order_feed_decoded o LEFT JOIN products p ON o.product_id = CAST(p.product_id AS VARCHAR)
   WHERE o.order_id IS NOT NULL) WHERE issue IS NOT NULL"""
+
+
+def _sent_fields_sql(topic: str, table: str, names: list[str]) -> str:
+    kept = " ".join(f"WHEN '{name}' THEN \"{name}\" IS NOT NULL" for name in names)
+    return f"""SELECT '{topic}' AS topic, field, json_type, count(*) AS records,
+       count(*) FILTER (WHERE json_type <> 'null' AND NOT kept) AS lost,
+       min(record_time) AS first_seen, max(record_time) AS last_seen
+FROM (SELECT record_time, field, CASE field {kept} ELSE false END AS kept,
+             CASE json_type(txt, '$."' || field || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                  WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type
+      FROM (SELECT *, unnest(json_keys(txt)) AS field FROM {table}_decoded WHERE is_object)) GROUP BY ALL"""
+
+
+PAYLOAD_SCHEMA_WATCH_SQL = "\nUNION ALL\n".join(
+    _sent_fields_sql(outlet.topic, table, outlet.schema.names)
+    for table, outlet in zip(("order_feed", "activity_feed", "view_feed"), OUTLETS, strict=True))

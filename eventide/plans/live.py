@@ -376,18 +376,23 @@ def live_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent[0].union(sent[1]).union(sent[2]).withColumn("value", F.col("value").cast("string"))
 
 
-def _archive(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+def land(spark: SparkSession, data_dir: str, table: str, schema) -> str:
+    """Land a feed as a typed table; the folder that holds its ``archive`` and ``quarantine``."""
     from eventide.streaming.archive import start_archive
     root = new_run_dir(spark, f"{table}-archive")
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
-    fields = [f.name for f in schema.fields]
     for _ in range(2):
         # A second start with the same checkpoint finds nothing new to land.
         records = stream_table(spark, path, BROKER_RECORD)
         for q in start_archive(records, schema, f"{root}/archive", f"{root}/quarantine",
                                f"{root}/checkpoint"):
             q.awaitTermination()
-    return spark.read.parquet(f"{root}/archive").select(
+    return root
+
+
+def _archive(spark: SparkSession, data_dir: str, table: str, schema) -> DataFrame:
+    fields = [f.name for f in schema.fields]
+    return spark.read.parquet(f"{land(spark, data_dir, table, schema)}/archive").select(
         "partition", "offset", "record_time", *fields, "event_date")
 
 

@@ -30,6 +30,11 @@ def top_viewed_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                                   common.products(spark, data_dir))
 
 
+def also_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most often viewed by the same people, for the page of each catalog product."""
+    return views.also_viewed(common.views(spark, data_dir), common.products(spark, data_dir))
+
+
 # The same results in DuckDB SQL, over DECODED_FEEDS_SQL from plans.common. ------------------------
 
 _W5 = "time_bucket(INTERVAL 5 MINUTE, \"timestamp\")"
@@ -75,3 +80,16 @@ TOP_VIEWED_PRODUCTS_DAILY_SQL = """SELECT t.day, CAST(t.rank AS INTEGER) AS rank
     FROM views_t WHERE product_id IS NOT NULL GROUP BY 1, 2)) t
 LEFT JOIN products p ON t.product_id = CAST(p.product_id AS VARCHAR)
 WHERE t.rank <= 10"""
+
+ALSO_VIEWED_PRODUCTS_SQL = """WITH seen AS (SELECT DISTINCT v.user_id, p.product_id
+              FROM views_t v JOIN products p ON v.product_id = CAST(p.product_id AS VARCHAR)
+              WHERE v.user_id IS NOT NULL),
+     n AS (SELECT product_id, count(*) AS viewers FROM seen GROUP BY 1),
+     pairs AS (SELECT a.product_id, b.product_id AS similar_product_id, count(*) AS common_viewers
+               FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+     alike AS (SELECT pairs.*, common_viewers / (x.viewers + y.viewers - common_viewers) AS similarity
+               FROM pairs JOIN n x ON x.product_id = pairs.product_id
+               JOIN n y ON y.product_id = pairs.similar_product_id)
+SELECT product_id, CAST(rank AS INTEGER) AS rank, similar_product_id, common_viewers, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, similar_product_id) AS rank FROM alike)
+WHERE rank <= 10"""
