@@ -9,12 +9,14 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: A gzip member that holds nothing. Put between members it leaves the archive's content unchanged.
 EMPTY_MEMBER = bytes.fromhex("1f8b08000000000000ff03000000000000000000")
 DATE = "2026-01-01T00:00:00Z"
+#: Blocks of records in one file, and parts that the copies of one page are spread over.
+BLOCKS, PARTS = 16, 64
 
 RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
            "payload_bytes long, payload binary, archive string, gap_start long, gap_bytes long, gap_reason string")
@@ -183,31 +185,46 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = zip(*(batch[c] for c in ("page_id", "url", "payload", "refers_to")), strict=True)
-        yield pa.RecordBatch.from_arrays([pa.array([member(record(i.as_py(), u.as_py(), p.as_py() or b"", r.as_py()))
-                                                    for i, u, p, r in rows], pa.binary())], ["record"])
+def _write(block_bytes: int):
+    """Rows as gzip members, joined to blocks of about ``block_bytes``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
+        for batch in batches:
+            for i, u, p, r in zip(*(batch[c] for c in ("page_id", "url", "payload", "refers_to")), strict=True):
+                block.append(member(record(i.as_py(), u.as_py(), p.as_py() or b"", r.as_py())))
+                held += len(block[-1])
+                if held >= block_bytes:
+                    yield pa.RecordBatch.from_arrays([pa.array([b"".join(block)], pa.binary())], ["block"])
+                    block, held = [], 0
+        if block:
+            yield pa.RecordBatch.from_arrays([pa.array([b"".join(block)], pa.binary())], ["block"])
+    return run
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 5000) -> None:
+def write_archives(pages: DataFrame, path: str, file_bytes: int = 64 << 20) -> None:
     """Write every row of ``page_id, url, html`` as a WARC record into gzip archives under ``path``.
 
     Of pages with equal html the one with the largest page_id is the response; the others are
     revisits that refer to it. Null html is an empty payload, and rows without a page_id are always
-    responses. Other columns are ignored. ``records_per_file`` bounds what a reader loads at once.
+    responses. Other columns are ignored. A reader loads whole files: they end at about ``file_bytes``,
+    and only records larger than a sixteenth of that can make one longer.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
-    digests = rows.withColumn("digest", F.sha1("payload"))
-    repeated = digests.groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    (digests.join(repeated, "digest", "left")
+    # The copies of a very common page are joined in parts, so no task gets them all with their payload.
+    digests = (rows.withColumn("digest", F.sha1("payload"))
+               .withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS))))
+    copies = Window.partitionBy("digest")
+    repeated = (digests.groupBy("digest", "part").agg(F.max("page_id").alias("top"), F.count("*").alias("n"))
+                .select("digest", "part", F.max("top").over(copies).alias("first"), F.sum("n").over(copies).alias("n"))
+                .where("n > 1").drop("n"))
+    (digests.join(repeated, ["digest", "part"], "left")
      .withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
-     .select("page_id", "url", "payload", "refers_to").mapInArrow(_write, "record binary")
+     .select("page_id", "url", "payload", "refers_to").mapInArrow(_write(file_bytes // BLOCKS), "block binary")
      # The text writer puts a separator after each row as it is; rows pass as raw bytes.
-     .select(F.col("record").cast("string").alias("value"))
+     .select(F.col("block").cast("string").alias("value"))
      .write.option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("encoding", "ISO-8859-1")
-     .option("maxRecordsPerFile", records_per_file).text(path))
+     .option("maxRecordsPerFile", BLOCKS).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

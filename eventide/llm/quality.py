@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,24 @@ BUCKETS = 1 << BUCKET_BITS
 GRAMS = (3, 4)
 
 
+def characters(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 characters of texts that start at ``at``, each as the number its bytes make, and their texts."""
+    text_of = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    begins = (data & 0xC0) != 0x80
+    if begins.all():
+        return data.astype(np.uint32), text_of
+    begins[at[:-1][np.diff(at) > 0]] = True
+    place = np.flatnonzero(begins)
+    length = np.diff(np.append(place, len(data)))
+    codes = data[place].astype(np.uint32)
+    for i in range(1, 4):
+        longer = np.flatnonzero(length > i)
+        codes[longer] = codes[longer] << np.uint32(8) | data[place[longer] + i]
+    return codes, text_of[place]
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words, word pairs and 3- and 4-byte grams of every text, with each feature's text.
+    """Hashed words, word pairs and runs of 3 and 4 characters of every text, with each feature's text.
 
     Pairs are hashed by the difference of their words, so any word followed by itself is one and
     the same feature. Every text also has feature 0, so that an empty one has a vector too.
@@ -32,12 +49,11 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     together = owner[1][1:] == owner[1][:-1]
     found.append((mix(pairs[together] + np.uint64(1)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
     owner.append(owner[1][1:][together])
-    text_of = np.repeat(np.arange(n), np.diff(at))
-    wide = data.astype(np.uint32)
+    wide, text_of = characters(data, at)
     for length in GRAMS:
-        if len(data) < length:
+        if len(wide) < length:
             continue
-        gram = np.full(len(data) - length + 1, length, np.uint32)
+        gram = np.full(len(wide) - length + 1, length, np.uint32)
         for i in range(length):
             gram = gram * np.uint32(0x01000193) ^ wide[i:i + len(gram)]
         gram = (gram * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKET_BITS)
@@ -109,26 +125,34 @@ def train(texts: list[str], labels: np.ndarray, width: int = 12, epochs: int = 1
     return SubwordModel(vectors, output)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, seed: int = 0) -> SubwordModel:
-    """Fit on at most ``sample_rows`` labelled documents.
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 2000, seed: int = 0,
+                sample_bytes: int = 64 << 20) -> SubwordModel:
+    """Fit on at most ``sample_rows`` labelled documents with ``sample_bytes`` of text in all.
 
     ``docs`` has ``doc_id, text`` and ``labels`` has ``doc_id, label`` (0 or 1; others are left
-    out). The sample is the labels with the smallest hashed ids: it is the same for any
-    partitioning, and its size bounds the memory of the one task that trains.
+    out). The sample is the labels with the smallest hashed ids, less those whose text no longer
+    fits: it is the same for any partitioning, and its size bounds the memory of the one task that trains.
     """
+    order = [F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label"]
     picked = (labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("int").alias("label"))
-              .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label").limit(sample_rows))
+              .orderBy(*order).limit(sample_rows))
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(picked, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if parts:
+        parts, held = [], 0
+        for batch in batches:
+            fits = []
+            for size in pc.binary_length(batch["text"]).to_pylist():
+                fits.append(held + size <= sample_bytes)
+                held += size * fits[-1]
+            parts.append(batch.filter(pa.array(fits, pa.bool_())))
+        if any(part.num_rows for part in parts):
             table = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("label", "ascending"), ("text", "ascending")])
             model = train(table["text"].to_pylist(), table["label"].to_numpy().astype(np.int64), seed=seed)
             yield pa.RecordBatch.from_arrays([pa.array([model.vectors.tobytes()], pa.binary()),
                                               pa.array([model.output.tobytes()], pa.binary())], ["vectors", "output"])
 
-    fitted = rows.repartition(1).mapInArrow(run, "vectors binary, output binary").first()
+    fitted = rows.repartition(1).sortWithinPartitions(*order, "text").mapInArrow(run, "vectors binary, output binary").first()
     if fitted is None:
         return train([], np.zeros(0, np.int64), seed=seed)
     return SubwordModel(np.frombuffer(fitted.vectors, np.float32).reshape(BUCKETS, -1),

@@ -83,6 +83,20 @@ def test_archive_round_trip(spark):
         assert got[i].payload is None if got[i].refers_to else bytes(got[i].payload) == payload
 
 
+def test_archive_files_are_bounded_and_copies_keep_one_response(spark):
+    rng = np.random.default_rng(15)
+    rows = [(i, "u", "common page" if i % 3 else rng.bytes(3000).hex()) for i in range(600)]
+    path = new_run_dir(spark, "archive")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path, file_bytes=100_000)
+    sizes = [r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    # A block ends with the record that fills it.
+    assert sum(sizes) > 600_000 and max(sizes) < 100_000 + 16 * 4000
+    got = read_archives(spark, path).collect()
+    assert sorted(r.page_id for r in got) == list(range(600))
+    assert {(r.record_type, r.refers_to) for r in got if r.page_id % 3} == {("revisit", 599), ("response", None)}
+    assert all(r.record_type == "response" for r in got if r.page_id % 3 == 0 or r.page_id == 599)
+
+
 def test_damage_costs_only_the_records_it_touches():
     # The damage is made up: a flipped byte, lost bytes and foreign text between records.
     foreign = b"junk WARC/1. \x1f\x8b\x08"

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from tokenizers import Tokenizer
 
 from eventide.llm.near_copies import near_copies
 from eventide.llm.packing import pack_documents
-from eventide.llm.quality import fit_quality, score_quality
+from eventide.llm.quality import characters, fit_quality, score_quality
 from eventide.llm.repeated_spans import SuffixAutomaton, remove_repeated_spans
 from eventide.llm.text_rules import LEVEL, compression_verdict, judge_texts
 from eventide.llm.token_counts import count_tokens
+from eventide.llm.words import text_buffers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -178,5 +180,17 @@ def test_quality_model_on_held_out_texts(spark):
     scores = score_quality(docs, model).collect()
     assert all((r.score >= 0.3) == (r.label == 1) for r in scores if 160 <= r.doc_id < 900)
     assert all(0 <= r.score <= 1 for r in scores) and len(scores) == len(rows)
+    # One text too long for the sample is left out; the others still train the model.
+    longest = docs.where("doc_id = 7").withColumn("text", F.repeat("text", F.lit(1000)))
+    bounded = fit_quality(docs.where("doc_id <> 7").union(longest), docs.where("doc_id < 160"), sample_bytes=100_000)
+    without = fit_quality(docs, docs.where("doc_id < 160 and doc_id <> 7"))
+    assert (bounded.vectors == without.vectors).all()
     untrained = fit_quality(docs, docs.limit(0))
     assert score_quality(docs.limit(1), untrained).select(F.round("score", 1)).first()[0] == 0.5
+
+
+def test_characters_of_every_width():
+    texts = ["aé", "", "日b🙂", "é"]
+    codes, owner = characters(*text_buffers(pa.array(texts)))
+    assert codes.tolist() == [int.from_bytes(c.encode(), "big") for t in texts for c in t]
+    assert owner.tolist() == [0, 0, 2, 2, 2, 3]
