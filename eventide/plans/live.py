@@ -28,7 +28,7 @@ from eventide.schemas import BROKER_RECORD
 from eventide.session import new_run_dir, shared_state_dir, subfolders
 from eventide.sources.feeds import read_table, stream_table
 from eventide.sources.replay import HOUR_US, STEP_COLUMN, FeedReplay, run_steps
-from eventide.streaming.jobs import JOBS, JobSpec, start_job
+from eventide.streaming.jobs import ALERTS, JOBS, JobSpec, start_job
 from eventide.streaming.late import LateRowWriter, in_turn
 from eventide.streaming.publish import OUTLETS, start_publishing
 from eventide.streaming.sinks import BATCH_FOLDER, SummaryAppender, preview
@@ -244,6 +244,23 @@ def live_visit_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform(spark.read.parquet(run.sink), run.spec.schema)
 
 
+def checkout_alerts(spark: SparkSession, run: LiveRun) -> DataFrame:
+    """The alert table that a run of the alert job wrote."""
+    return conform(spark.read.parquet(run.sink), run.spec.schema) if run.written else spark.createDataFrame([], run.spec.schema)
+
+
+def prepare_alerts(spark: SparkSession, orders: DataFrame, activity: DataFrame) -> LiveRun:
+    """The alert job over two recorded feeds, each hour of both in one micro-batch."""
+    root = new_run_dir(spark, "live-alerts")
+    return LiveRun(ALERTS, FeedReplay(spark, orders.unionByName(activity), root), f"{root}/summary", f"{root}/checkpoint")
+
+
+def live_checkout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alert job over the recorded feeds: checkouts that no order followed within ten minutes."""
+    run = prepare_alerts(spark, common.order_feed(spark, data_dir), common.activity_feed(spark, data_dir))
+    return checkout_alerts(spark, replay_job(spark, run))
+
+
 def late_table(spark: SparkSession, run: LiveRun) -> DataFrame:
     """The rows that the job's run wrote to its side table: ``timestamp, record_time, window_end, watermark``."""
     columns = ["timestamp", "record_time", "window_end", "watermark"]
@@ -552,3 +569,19 @@ SELECT 'activity', (SELECT count(*) FROM a_changelog),
        (SELECT count(*) FROM (SELECT DISTINCT window_start, user_id, device, location
                               FROM a_changelog)),
        (SELECT count(*) FROM a_late)""")
+
+LIVE_CHECKOUT_ALERTS_SQL = """WITH seen AS (SELECT date_trunc('hour', record_time) AS h, "timestamp" AS a, NULL AS o FROM activity_t
+              UNION ALL SELECT date_trunc('hour', record_time), NULL, "timestamp" FROM orders_t),
+     hours AS (SELECT h, max(a) - INTERVAL 2 MINUTE AS a, max(o) - INTERVAL 10 MINUTE AS o FROM seen GROUP BY h),
+     latest AS (SELECT h, max(a) OVER earlier AS a, max(o) OVER earlier AS o FROM hours
+                WINDOW earlier AS (ORDER BY h ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+     marks AS (SELECT h, CASE WHEN a IS NOT NULL AND o IS NOT NULL THEN least(a, o) END AS wm FROM latest),
+     last AS (SELECT CASE WHEN max(a) IS NOT NULL AND max(o) IS NOT NULL THEN least(max(a), max(o)) END AS wm FROM hours),
+     c AS (SELECT e.* FROM activity_t e JOIN marks ON h = date_trunc('hour', record_time)
+           WHERE event_type = 'checkout' AND user_id IS NOT NULL AND (wm IS NULL OR "timestamp" > wm)),
+     p AS (SELECT e.* FROM orders_t e JOIN marks ON h = date_trunc('hour', record_time)
+           WHERE user_id IS NOT NULL AND (wm IS NULL OR "timestamp" > wm))
+SELECT c."partition", c."offset", c.user_id, c.session_id, c."timestamp" AS checkout_time FROM c, last
+WHERE c."timestamp" + INTERVAL 10 MINUTE <= last.wm
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.user_id = c.user_id AND p."timestamp" >= c."timestamp"
+                  AND p."timestamp" <= c."timestamp" + INTERVAL 10 MINUTE)"""

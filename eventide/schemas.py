@@ -42,6 +42,9 @@ VISIT = _struct(("session_id", _S), ("user_id", _S), ("first_event", _TS), ("las
                 ("duration_seconds", _L), ("events", _L), ("reached_checkout", T.BooleanType()),
                 ("logged_out", T.BooleanType()))
 
+CHECKOUT_ALERT = _struct(("partition", T.IntegerType()), ("offset", _L), ("user_id", _S), ("session_id", _S),
+                         ("checkout_time", _TS))
+
 # Grouping keys of the summaries (window_start stands for the window).
 ORDER_SUMMARY_KEYS = ("window_start", "category", "payment_method")
 ACTIVITY_SUMMARY_KEYS = ("window_start", "user_id", "device", "location")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide import schemas
-from eventide.operators import events, summaries
+from eventide.operators import conversion, events, summaries
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,10 @@ VIEWS = JobSpec("views", events.views, summaries.view_counts, schemas.VIEW_SUMMA
 VISITS = JobSpec("visits", events.decode_activity, summaries.ended_visits, schemas.VISIT,
                  ("session_id", "first_event"), "events", summaries.ACTIVITY_WATERMARK,
                  "event_id", schemas.ACTIVITY, size=summaries.VISIT_GAP, output_mode="append")
+#: Reads the records of two topics, so it decodes them itself.
+ALERTS = JobSpec("alerts", lambda records: records, conversion.unanswered_checkouts, schemas.CHECKOUT_ALERT,
+                 ("partition", "offset"), "", summaries.ACTIVITY_WATERMARK, "event_id", schemas.ACTIVITY,
+                 size="10 minutes", output_mode="append")
 JOBS = {spec.name: spec for spec in (ORDERS, ACTIVITY, VIEWS, VISITS)}
 
 
