@@ -13,6 +13,7 @@ from eventide.plans import live
 from eventide.session import new_run_dir
 from eventide.sources.replay import FeedReplay
 from eventide.streaming.jobs import ORDERS
+from eventide.streaming.late import at_once
 from eventide.streaming.sinks import KeyedMerger, SummaryAppender, jdbc_column_types
 
 # Orders made up for the test: (record hour, key, amount, event time).
@@ -58,6 +59,23 @@ def test_late_rows_and_engine_watermark(spark, stepped_run):
     late = live.late_rows_of(spark, stepped_run).collect()
     assert sorted(r.amount for r in late) == [100.0, 1000.0]
     assert {r.watermark for r in late} == {T("10:06:00")}
+    written = live.late_table(spark, stepped_run).collect()
+    assert [(r.timestamp, r.watermark) for r in written] == [(r.timestamp, r.watermark) for r in late]
+
+
+def test_a_summary_runs_one_batch_for_each_step(spark, stepped_run):
+    assert stepped_run.batch_steps == {0: 0, 1: 1, 2: 2, 3: 3}
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in stepped_run.progress} == {1}
+
+
+def test_a_failed_side_table_fails_the_batch(spark):
+    done = []
+
+    def fail(batch, batch_id):
+        raise OSError("disk full")
+    with pytest.raises(OSError, match="disk full"):
+        at_once(lambda batch, batch_id: done.append(batch_id), fail)(spark.range(1), 7)
+    assert done == [7]
     # The engine's own watermark (milliseconds) for the batches of steps 2 and 3.
     marks = [p["eventTime"].get("watermark") for p in stepped_run.progress
              if p["numInputRows"] > 0]
