@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from eventide.llm.storage import stored
 from eventide.llm.vocabulary import PreTokenizer, byte_characters, word_table
-from eventide.llm.words import WordTable, mix, slices, text_buffers
+from eventide.llm.words import WordTable, distinct_words, mix, slices
 
 AXES, BITS = 3, 10
 HASHED_WIDTH = 256
@@ -81,10 +81,9 @@ def _tokenize(vocabulary_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _token_table(vocabulary_file)
         for part in slices(batches):
-            data, at = text_buffers(part["text"])
-            words = [data[a:b].tobytes().split() for a, b in zip(at[:-1], at[1:], strict=True)]
-            flat, word_at = table.rows(table.numbers_of([w for text in words for w in text]))
-            ends = word_at[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
+            words, place, first = distinct_words(part["text"])
+            flat, word_at = table.rows(table.numbers_of(words)[place])
+            ends = word_at[first]
             ids = np.insert(flat.astype(np.uint32), ends[1:], end_id)
             ends = ends + np.arange(len(ends))
             yield pa.RecordBatch.from_arrays(

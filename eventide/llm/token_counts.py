@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from eventide.llm.vocabulary import PreTokenizer, byte_characters, word_table
-from eventide.llm.words import WordTable, slices, text_buffers
+from eventide.llm.words import WordTable, distinct_words, slices, text_buffers
 
 
 #: Pre-tokens with more bytes are merged one by one, each in the order of ranks.
@@ -146,10 +146,10 @@ def _count(vocabulary_file: str, limit: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _counter(vocabulary_file)
         for part in slices(batches):
-            data, at = text_buffers(part["text"])
-            words = [data[a:b].tobytes().split() for a, b in zip(at[:-1], at[1:], strict=True)]
-            counts, word_at = table.rows(table.numbers_of([w for text in words for w in text]))
-            ends = word_at[np.concatenate([[0], np.cumsum([len(w) for w in words])])]
+            _, at = text_buffers(part["text"])
+            words, place, first = distinct_words(part["text"])
+            counts, word_at = table.rows(table.numbers_of(words)[place])
+            ends = word_at[first]
             tokens = np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
             yield pa.RecordBatch.from_arrays(
                 [part["doc_id"], pa.array(np.diff(at)), pa.array(tokens.astype(np.int64)), pa.array(tokens > limit)],

@@ -13,6 +13,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
@@ -106,6 +107,24 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, np.searchsorted(begin, at), begin, end, hashes)
 
 
+def distinct_words(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of several texts, the place of every word in that list, and the offset of each text's words."""
+    split = pc.ascii_split_whitespace(texts.fill_null("") if texts.null_count else texts)
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    place = coded.indices.to_numpy().astype(np.int64)
+    first = split.offsets.to_numpy().astype(np.int64)
+    first -= first[0]
+    if b"" in words:
+        # White space at either end of a text leaves an empty piece there.
+        empty = words.index(b"")
+        first = np.concatenate([[0], np.cumsum(place != empty)])[first]
+        place = place[place != empty]
+        place -= place > empty
+        del words[empty]
+    return words, place, first
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` consecutive words, by its first word."""
     n = len(hashes) - length + 1

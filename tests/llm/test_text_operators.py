@@ -19,7 +19,7 @@ from eventide.llm.quality import characters, fit_quality, score_quality
 from eventide.llm.repeated_spans import SuffixAutomaton, remove_repeated_spans
 from eventide.llm.text_rules import LEVEL, compression_verdict, judge_texts
 from eventide.llm.token_counts import count_tokens
-from eventide.llm.words import text_buffers
+from eventide.llm.words import distinct_words, text_buffers
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -56,6 +56,15 @@ def shingles(text, k=4):
     return {tuple(found[i:i + k]) for i in range(max(1, len(found) - k + 1))} if found else set()
 
 
+def test_distinct_words_of_each_text():
+    rows = [None, *texts(), " a  b\x1cc \x0b\x0cc ", "x\x00y \u00a0 z", "a"]
+    for part in (pa.array(rows), pa.array(rows).slice(3), pa.array(["a b a", "b"]), pa.array([None, " "], pa.string())):
+        words, place, first = distinct_words(part)
+        assert len(set(words)) == len(words)
+        found = [[words[i].decode() for i in place[a:b]] for a, b in zip(first[:-1], first[1:], strict=True)]
+        assert found == [WORD.findall(text or "") for text in part.to_pylist()]
+
+
 def test_near_copies(spark, docs):
     sets = dict(enumerate(map(shingles, texts())))
     group = {i: i for i in sets}
