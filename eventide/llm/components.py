@@ -23,6 +23,13 @@ def _with_least(edges: DataFrame) -> DataFrame:
     return spread.join(least, ["u", "part"]).drop("part")
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every larger id has one edge, to an id that has no smaller one itself."""
+    ends = edges.selectExpr("u as id", "1 as larger", "0 as smaller").union(edges.selectExpr("v", "0", "1"))
+    open_ids = ends.groupBy("id").agg(F.sum("larger").alias("n"), F.max("smaller").alias("met")).where("n > 1 or n = 1 and met = 1")
+    return open_ids.isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every linked id with the smallest id it can reach.
 
@@ -36,8 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = (links.where("a <> b")
              .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
     edges = stored(edges)
-    before = None
-    while True:
+    while not _settled(edges):
         # Large star: the larger neighbours of each id move to the smallest one around it.
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         edges = (_with_least(both).where("v > u")
@@ -47,7 +53,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = (moved.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(moved.select("u", F.col("m").alias("v"))).distinct())
         edges = stored(edges)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
-        before = now
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id"))

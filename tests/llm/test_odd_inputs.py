@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from eventide.llm import components
 from eventide.llm.components import connected_components
 from eventide.llm.mixing import mix_sources, mixed_rows
 from eventide.llm.near_vectors import near_vectors
@@ -36,6 +37,14 @@ def test_components_with_a_hub_and_a_chain(spark):
     assert found == {**dict.fromkeys([5, *range(10, 3000)], 3), **dict.fromkeys(range(4000, 4101), 2)}
 
 
+def test_components_of_stars_need_no_round(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(components, "stored", lambda df: tables.append(df) or df.localCheckpoint())
+    links = spark.createDataFrame([(1, 5), (6, 1), (2, 7), (3, 3)], "a long, b long")
+    assert sorted(map(tuple, connected_components(links).collect())) == [(5, 1), (6, 1), (7, 2)]
+    assert len(tables) == 1
+
+
 def test_links_of_clustered_vectors(spark):
     rng = np.random.default_rng(12)
     centres = rng.standard_normal((4, 64))
