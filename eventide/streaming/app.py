@@ -20,7 +20,7 @@ import os
 from eventide.session import build_session
 from eventide.sources.feeds import read_topic, read_topic_range
 from eventide.streaming.jobs import ACTIVITY, JOBS, ORDERS, run_together, start_job
-from eventide.streaming.late import LateRowWriter, in_turn
+from eventide.streaming.late import LateRowWriter, batch_by_batch, in_turn
 from eventide.streaming.sinks import SummaryAppender
 
 TABLES = {"orders": "realtime_order_summary", "activity": "user_activity_summary",
@@ -95,7 +95,7 @@ def main(argv=None) -> None:
         if args.late_folder and spec.output_mode == "update":
             writer = in_turn(writer, LateRowWriter(
                 spec, checkpoint, f"{args.late_folder.rstrip('/')}/{name}",
-                lambda start, end: read_topic_range(spark, args.servers, topic, start, end), size))
+                batch_by_batch(lambda start, end: read_topic_range(spark, args.servers, topic, start, end)), size))
 
         def start():
             records = read_topic(spark, args.servers, topic, args.starting_offsets,

@@ -68,7 +68,7 @@ def test_a_summary_runs_one_batch_for_each_step(spark, stepped_run):
     assert {p["stateOperators"][0]["numShufflePartitions"] for p in stepped_run.progress} == {1}
 
 
-def test_a_failed_side_table_fails_the_batch(spark):
+def test_a_failed_side_table_fails_the_batch(spark, stepped_run):
     done = []
 
     def fail(batch, batch_id):
@@ -231,3 +231,31 @@ def test_archive_streams_a_folder_table_once(spark, tmp_path):
     assert archive.select("partition", "offset").distinct().count() == len(STEPPED)
     assert set(r.event_date.isoformat() for r in archive.select("event_date").collect()) == {
         "2024-01-01"}
+
+
+def test_a_summary_never_waits_between_steps(spark):
+    run = new_run(spark, stepped_feed(spark))
+    seen, write = [], run.writer()
+
+    def writer(batch, batch_id):
+        seen.append((batch_id, sorted(run.replay.in_view)))
+        write(batch, batch_id)
+    live.replay_job(spark, run, writer=writer)
+    # While a batch runs, the next step is in view already and the one before is put away.
+    assert seen == [(0, [0, 1]), (1, [1, 2]), (2, [2, 3]), (3, [3])]
+    assert run.batch_steps == {0: 0, 1: 1, 2: 2, 3: 3} and not run.replay.in_view
+
+
+def test_a_failed_batch_is_repeated_with_its_late_rows(spark, stepped_run):
+    run = new_run(spark, stepped_feed(spark))
+    write = run.writer()
+
+    def failing(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 2:
+            raise OSError("made up for the test")
+    with pytest.raises(Exception, match="made up for the test"):
+        live.replay_job(spark, run, writer=failing)
+    live.replay_job(spark, run, start=2)
+    assert sorted(map(tuple, live.changelog_of(spark, run).collect())) == sorted(map(tuple, live.changelog_of(spark, stepped_run).collect()))
+    assert sorted(live.late_table(spark, run).collect()) == sorted(live.late_table(spark, stepped_run).collect())
