@@ -102,6 +102,16 @@ def test_current_values_absorb_replayed_rows(spark, stepped_run):
     assert cur == {(T("10:00:00"), "A"): 3, (T("10:05:00"), "A"): 2, (T("10:15:00"), "B"): 1}
 
 
+def test_changelog_of_one_step_reads_only_its_batch(spark, stepped_run):
+    whole, found = live.changelog_of(spark, stepped_run), 0
+    for step in range(len(stepped_run.replay.steps)):
+        rows = live.changelog_of(spark, stepped_run, step)
+        assert len({f.rsplit("/", 2)[1] for f in rows.inputFiles()}) <= 1
+        assert sorted(map(str, rows.collect())) == sorted(map(str, whole.filter(F.col("batch_id") == step).collect()))
+        found += rows.count()
+    assert found == whole.count() > 0
+
+
 def _summary_rows(spark, rows):
     return spark.createDataFrame(rows, schemas.ORDER_SUMMARY)
 
