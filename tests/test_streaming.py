@@ -158,6 +158,20 @@ def test_keyed_merge_replaces_and_survives_replays(spark, tmp_path):
     assert got == sorted([a2, b1])
 
 
+def test_keyed_merge_runs_few_jobs_for_a_batch(spark, tmp_path):
+    merger = KeyedMerger(schemas.ORDER_SUMMARY, schemas.ORDER_SUMMARY_KEYS, str(tmp_path / "k"), closed_after=dt.timedelta(minutes=15))
+    row = (T("10:00:00"), T("10:05:00"), "A", None, 1.0, 1)
+    merger(_summary_rows(spark, [row]), 0)
+    context = spark.sparkContext
+    context.setJobGroup("merge", "one batch")
+    try:
+        merger(_summary_rows(spark, [row]), 1)
+        jobs = len(context.statusTracker().getJobIdsForGroup("merge"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs <= 7, jobs
+
+
 def test_reset_replaces_table_with_empty_one(spark, tmp_path):
     from eventide.streaming.sinks import reset_table
     opts = {"url": "jdbc:derby:memory:eventide_reset;create=true", "dbtable": "user_activity_summary",
