@@ -283,3 +283,16 @@ def test_a_failed_batch_is_repeated_with_its_late_rows(spark, stepped_run):
     live.replay_job(spark, run, start=2)
     assert sorted(map(tuple, live.changelog_of(spark, run).collect())) == sorted(map(tuple, live.changelog_of(spark, stepped_run).collect()))
     assert sorted(live.late_table(spark, run).collect()) == sorted(live.late_table(spark, stepped_run).collect())
+
+
+def test_a_replay_uses_light_settings_and_restores_them(spark):
+    # The log of a source follows the session that reads it, a persisted batch the session of its query.
+    manager, scan = "spark.sql.streaming.checkpointFileManagerClass", "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    before, seen = (spark.conf.get(manager, None), spark.conf.get(scan)), []
+
+    def write(batch, batch_id):
+        batch.count()
+        seen.append((spark.conf.get(manager, ""), batch.sparkSession.conf.get(scan)))
+    live.replay_job(spark, new_run(spark, stepped_feed(spark)), writer=write)
+    assert seen and {(name.rpartition(".")[2], value) for name, value in seen} == {("FileSystemBasedCheckpointFileManager", "false")}
+    assert (spark.conf.get(manager, None), spark.conf.get(scan)) == before
