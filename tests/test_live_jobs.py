@@ -56,6 +56,17 @@ def test_visits_come_out_once_when_they_end(spark):
         ("e", "5", at("12:27:00"), at("12:27:00"), 0, 1, False, False)]
 
 
+def test_no_step_is_moved_away_from_an_idle_query(spark, monkeypatch):
+    run, hide, idle = visit_run(spark, VISIT_ROWS), FeedReplay.hide, []
+
+    def watched(replay, index):
+        idle.extend(q.status["message"] for q in spark.streams.active if not q.status["isTriggerActive"] or "Waiting" in q.status["message"])
+        hide(replay, index)
+    monkeypatch.setattr(FeedReplay, "hide", watched)
+    live.replay_job(spark, run, state_partitions=1)
+    assert not idle and not run.replay.in_view
+
+
 def test_ended_visits_release_their_state(spark):
     run = visit_run(spark, [(h, f"s{h}{i}", 1, "login", f"{h}:00:00") for h in range(10, 15) for i in range(20)])
     kept = []
